@@ -40,7 +40,7 @@ def epoch_local_date(epoch_seconds: Column | str, zone: Column | str) -> Column:
     The instant is first written as a UTC wall-clock (a zone-free timestamp),
     then converted to the zone's wall-clock, so the session zone plays no part.
     """
-    utc_wall = F.timestampadd(
+    utc_wall = F.timestamp_add(
         "SECOND", _col(epoch_seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     )
     return F.to_date(F.convert_timezone(F.lit("UTC"), _col(zone), utc_wall))

@@ -46,7 +46,7 @@ def touch_sort() -> list[Column]:
 def day_range(column: str, day: str) -> Column:
     """``column`` falls on calendar ``day``, written as a range so it reaches the scan."""
     start = F.lit(day).cast("date").cast("timestamp_ntz")
-    return (F.col(column) >= start) & (F.col(column) < F.timestampadd("DAY", F.lit(1), start))
+    return (F.col(column) >= start) & (F.col(column) < F.timestamp_add("DAY", F.lit(1), start))
 
 
 def as_timestamp(column: str) -> Column:
