@@ -155,7 +155,7 @@ def nps_summary_history_of(
     first_day: str,
     last_day: str,
     table: str = "nps_summary_history",
-    chunk_days: int = 92,
+    chunk_days: int = 366,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Build the day-by-day NPS history, resuming after the last finished day.
