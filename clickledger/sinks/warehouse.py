@@ -39,6 +39,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        self.location = location
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
 
@@ -54,10 +55,14 @@ class Warehouse:
         return f"{_quote(self.database)}.{_quote(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        """The table as it is now; cached file listings are refreshed first,
+        since micro-batches write through sessions of their own."""
+        name = self.qualified(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def tables(self) -> list[str]:
         return [t.name for t in self.spark.catalog.listTables(self.database)]
@@ -81,23 +86,21 @@ class Warehouse:
         df.write.format("parquet").mode(mode).saveAsTable(self.qualified(table))
 
     def insert(self, df: DataFrame, table: str, columns: Iterable[str] | None = None) -> None:
-        """Append ``df`` by name; with ``columns``, the others take their default."""
+        """Append ``df`` by name; with ``columns``, the others take their default.
+
+        The statement runs in ``df``'s own session (a micro-batch has its own),
+        where its temporary view is visible.
+        """
+        session = df.sparkSession
         view = f"__insert_{uuid.uuid4().hex[:10]}"
         df.createOrReplaceTempView(view)
         try:
-            if columns is None:
-                names = [c for c in self.read(table).columns]
-                select = ", ".join(_quote(c) for c in names)
-                self.spark.sql(
-                    f"INSERT INTO {self.qualified(table)} SELECT {select} FROM {_quote(view)}"
-                )
-            else:
-                cols = ", ".join(_quote(c) for c in columns)
-                self.spark.sql(
-                    f"INSERT INTO {self.qualified(table)} ({cols}) SELECT {cols} FROM {_quote(view)}"
-                )
+            names = list(columns) if columns is not None else self.read(table).columns
+            cols = ", ".join(_quote(c) for c in names)
+            target = f"{self.qualified(table)} ({cols})" if columns is not None else self.qualified(table)
+            session.sql(f"INSERT INTO {target} SELECT {cols} FROM {_quote(view)}")
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
@@ -182,6 +185,28 @@ class Warehouse:
         return self.read(table)
 
 
+def replace_partitions_of(wh: "Warehouse", df: DataFrame, table: str) -> None:
+    """Overwrite only the partitions of ``table`` that ``df`` holds rows for.
+
+    ``df`` may read ``table`` itself: it is written to a staging table first,
+    then copied in with a dynamic partition overwrite, which replaces each
+    touched partition and leaves every other partition as it was.
+    """
+    staging = wh.stage(df, table)
+    conf = wh.spark.conf
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = conf.get(key)
+    try:
+        names = ", ".join(_quote(c) for c in wh.read(table).columns)
+        conf.set(key, "dynamic")
+        wh.spark.sql(
+            f"INSERT OVERWRITE TABLE {wh.qualified(table)} SELECT {names} FROM {wh.qualified(staging)}"
+        )
+    finally:
+        conf.set(key, previous)
+        wh.drop(staging)
+
+
 def ddl_of(schema: T.StructType) -> str:
     """Column DDL for a schema, for ``CREATE TABLE``."""
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
