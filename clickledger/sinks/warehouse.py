@@ -199,8 +199,12 @@ def replace_partitions_of(wh: "Warehouse", df: DataFrame, table: str) -> None:
     try:
         names = ", ".join(_quote(c) for c in wh.read(table).columns)
         conf.set(key, "dynamic")
+        # Cluster by the partition columns so each partition gets one file per write.
+        parts = [c.name for c in wh.spark.catalog.listColumns(wh.qualified(table)) if c.isPartition]
+        cluster = f" DISTRIBUTE BY {', '.join(_quote(p) for p in parts)}" if parts else ""
         wh.spark.sql(
-            f"INSERT OVERWRITE TABLE {wh.qualified(table)} SELECT {names} FROM {wh.qualified(staging)}"
+            f"INSERT OVERWRITE TABLE {wh.qualified(table)} "
+            f"SELECT {names} FROM {wh.qualified(staging)}{cluster}"
         )
     finally:
         conf.set(key, previous)

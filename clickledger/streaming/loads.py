@@ -50,8 +50,10 @@ def stream_daily_nps(
     """Daily NPS maintained as responses stream in, late responses included.
 
     State is one row per (day, id): whether the response ever scored as a
-    promoter or a detractor that day. Each batch's changed rows overwrite
-    only the day partitions they touch; the summary counts that table.
+    promoter or a detractor that day. The target table holds those rows
+    partitioned by month; each batch rewrites only the months it touches
+    (late rows reach back days, so usually one or two months). The summary is
+    a count over that table.
     """
     wh, root = _workspace(spark, warehouse, "npsdaily")
     source = stream_table(spark, base_dir, "nps", max_files_per_trigger)
@@ -59,18 +61,20 @@ def stream_daily_nps(
         F.max((F.col("score") >= PROMOTER_MIN_SCORE).cast("int")).alias("promo"),
         F.max((F.col("score") <= DETRACTOR_MAX_SCORE).cast("int")).alias("detr"),
     )
+    columns = ["ymd", "id", "promo", "detr", "month"]
     if not wh.exists(table):
         wh.spark.sql(
-            f"CREATE TABLE {wh.qualified(table)} (id BIGINT, promo INT, detr INT, ymd DATE) "
-            "USING parquet PARTITIONED BY (ymd)"
+            f"CREATE TABLE {wh.qualified(table)} (ymd DATE, id BIGINT, promo INT, detr INT, month STRING) "
+            "USING parquet PARTITIONED BY (month)"
         )
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        days = batch.select("ymd").distinct()
-        current = wh.read(table).join(days, "ymd", "left_semi")
-        kept = current.join(batch.select("ymd", "id"), ["ymd", "id"], "left_anti")
-        touched = kept.unionByName(batch.select("id", "promo", "detr", "ymd"))
-        replace_partitions_of(wh, touched.select("id", "promo", "detr", "ymd"), table)
+        updates = batch.withColumn("month", F.date_format("ymd", "yyyy-MM"))
+        months = updates.select("month").distinct()
+        current = wh.read(table).join(months, "month", "left_semi")
+        kept = current.join(updates.select("ymd", "id"), ["ymd", "id"], "left_anti")
+        touched = kept.select(*columns).unionByName(updates.select(*columns))
+        replace_partitions_of(wh, touched.repartition("month"), table)
 
     run_available(flags.writeStream.outputMode("update").foreachBatch(merge), f"{root}/_checkpoints/{table}")
     per_id = wh.read(table)
