@@ -171,6 +171,23 @@ def table_profile(spark: SparkSession, base_dir: str, names: Sequence[str] = tup
     return _union([profile_of(df, n) for n, df in zip(names, tables(spark, base_dir, *names))])
 
 
+def _profile_sql(t: str) -> str:
+    from clickledger.sources.tables import SCHEMAS
+
+    parts = []
+    for f in SCHEMAS[t].fields:
+        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            continue
+        parts.append(
+            f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+            f"count({f.name}) AS non_null, count(DISTINCT {f.name}) AS distinct_values, count(*) = 0 AS empty FROM {t}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t) for t in DOMAIN_TABLES)
+
+
 def session_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broken links between the three session tables, one count per check."""
     usc, st, stx = tables(spark, base_dir, "user_session_channel", "session_timestamp", "session_transaction")

@@ -102,6 +102,10 @@ class Warehouse:
         finally:
             session.catalog.dropTempView(view)
 
+    def truncate(self, table: str) -> None:
+        """Remove every row and keep the table with its columns."""
+        self.spark.sql(f"TRUNCATE TABLE {self.qualified(table)}")
+
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 

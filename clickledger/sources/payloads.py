@@ -17,9 +17,24 @@ from clickledger.sources.tables import SCHEMAS
 PAYLOAD_SCHEMA: T.StructType = SCHEMAS["forecast_payloads"]
 
 
-def read_payload_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read landed JSON payloads with the explicit nested schema (no inference)."""
-    return spark.read.schema(PAYLOAD_SCHEMA).option("multiLine", str(multi_line).lower()).json(path)
+# Text form of fetch times in landed payloads, with optional fraction of a second.
+PAYLOAD_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
+def read_payload_json(
+    spark: SparkSession, path: str, multi_line: bool = False, time_format: str = PAYLOAD_TIME_FORMAT
+) -> DataFrame:
+    """Read landed JSON payloads with the explicit nested schema (no inference).
+
+    Malformed documents fail the read rather than turning into NULL rows.
+    """
+    return (
+        spark.read.schema(PAYLOAD_SCHEMA)
+        .option("multiLine", str(multi_line).lower())
+        .option("timestampNTZFormat", time_format)
+        .option("mode", "FAILFAST")
+        .json(path)
+    )
 
 
 def flatten_days(payloads: DataFrame, skip_first: bool = True) -> DataFrame:

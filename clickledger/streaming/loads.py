@@ -17,7 +17,7 @@ from clickledger.plans.forecast import incoming_forecasts, merge_forecasts
 from clickledger.plans.replication import upsert_latest
 from clickledger.sinks import Warehouse
 from clickledger.sinks.warehouse import replace_partitions_of
-from clickledger.sources.lines import bad_lines, parse_lines
+from clickledger.sources.lines import bad_lines, parse_lines, split_file_text
 from clickledger.sources.tables import stream_table
 from clickledger.streaming.runner import BatchLedger, once_per_batch, run_available
 from clickledger.streaming.sessions import _workspace
@@ -126,10 +126,7 @@ def stream_name_gender_files(
         wh.create_table(rejects, "source_file STRING, line_no BIGINT, reason STRING")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        lines = batch.select(
-            "source_file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line")
-        ).select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-        parsed = parse_lines(lines, "detect")
+        parsed = parse_lines(split_file_text(batch), "detect")
         bad = bad_lines(parsed)
         loaded = wh.read(table).select("source_file").distinct()
         fresh = (

@@ -27,6 +27,7 @@ CASES = [
     (q.dq_freshness, q.DQ_FRESHNESS_SQL),
     (q.session_orphans, q.SESSION_ORPHANS_SQL),
     (q.late_session_rows, q.LATE_SESSION_ROWS_SQL),
+    (q.table_profile, q.TABLE_PROFILE_SQL),
 ]
 
 
