@@ -93,11 +93,18 @@ def channel_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     usc, st, stx = tables(spark, base_dir, "user_session_channel", "session_timestamp", "session_transaction")
     rows = session_facts_of(usc, st, stx)
-    agg = rows.groupBy(month_text("ts").alias("year-month"), "channel").agg(
-        F.count_distinct("userid").alias("uniqueUsers"),
-        F.count_distinct(F.when(F.col("amount") > 0, F.col("userid"))).alias("paidUsers"),
-        F.sum("amount").alias("grossRevenue"),
-        F.sum(F.when(F.col("refunded").eqNullSafe(False), F.col("amount"))).alias("netRevenue"),
+    # One row per (month, channel, user) first: the distinct counts become plain
+    # counts, with no per-distinct row expansion, and a hot user collapses map-side.
+    per_user = rows.groupBy(month_text("ts").alias("year-month"), "channel", "userid").agg(
+        F.max((F.col("amount") > 0).cast("int")).alias("paid"),
+        F.sum("amount").alias("gross"),
+        F.sum(F.when(F.col("refunded").eqNullSafe(False), F.col("amount"))).alias("net"),
+    )
+    agg = per_user.groupBy("year-month", "channel").agg(
+        F.count("userid").alias("uniqueUsers"),
+        F.count(F.when(F.col("paid") == 1, F.col("userid"))).alias("paidUsers"),
+        F.sum("gross").alias("grossRevenue"),
+        F.sum("net").alias("netRevenue"),
     )
     rate = F.round(
         F.col("paidUsers").cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)")
