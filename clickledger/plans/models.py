@@ -20,6 +20,9 @@ from clickledger.operators import keep_latest
 from clickledger.plans.common import tables
 from clickledger.sources.lines import accepted_lines, parse_lines
 
+# Optimiser iterations of the logistic regression; the fits converge well before this.
+MAX_ITER = 30
+
 # Last hex digits of a sessionid that put a row in the test set.
 TEST_HEX_DIGITS = ["0", "1", "2", "3"]
 
@@ -45,7 +48,7 @@ def _fit_predict(train: DataFrame, test: DataFrame, features: list[str], label:
         categorical.append(out)
     hasher = FeatureHasher(inputCols=features + categorical, outputCol="__features",
                            numFeatures=num_features, categoricalCols=categorical)
-    lr = LogisticRegression(featuresCol="__features", labelCol=label, regParam=reg, maxIter=100)
+    lr = LogisticRegression(featuresCol="__features", labelCol=label, regParam=reg, maxIter=MAX_ITER)
     model = Pipeline(stages=stages + [hasher, lr]).fit(train)
     scored = model.transform(test)
     return scored.withColumn("__p", vector_to_array("probability")[1]).drop(
