@@ -16,6 +16,7 @@ from clickledger.functions import month_text
 from clickledger.plans.common import as_timestamp
 from clickledger.session import new_workspace
 from clickledger.sinks import Warehouse
+from clickledger.sinks.warehouse import replace_partitions_of
 from clickledger.sources.tables import SCHEMAS, read_table, stream_table
 from clickledger.streaming.runner import run_available
 
@@ -139,13 +140,14 @@ FROM session_transaction c JOIN user_session_channel a ON a.sessionid = c.sessio
 
 def stream_first_last_touch(
     spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None,
-    max_files_per_trigger: int | None = None, table: str = "first_last_touch",
+    max_files_per_trigger: int | None = None, table: str = "first_last_touch", buckets: int = 64,
 ) -> DataFrame:
     """Each user's first and last channel, kept current as session starts arrive.
 
     Per-user state is the smallest and greatest ``(ts, sessionid, channel)``
-    seen so far, held in the checkpointed state store; each micro-batch's
-    changed users replace their rows in the target table.
+    seen so far, held in the checkpointed state store. The target table is
+    partitioned into ``buckets`` hash buckets of userid, and each micro-batch
+    rewrites only the buckets holding the users it changed.
     """
     wh, root = _workspace(spark, warehouse, "touch")
     st = stream_table(spark, base_dir, "session_timestamp", max_files_per_trigger)
@@ -159,15 +161,24 @@ def stream_first_last_touch(
         F.min(key)["ch"].alias("first_channel"), F.max(key)["ch"].alias("last_channel")
     )
     if not wh.exists(table):
-        wh.create_table(table, "userid BIGINT, first_channel STRING, last_channel STRING")
+        wh.spark.sql(
+            f"CREATE TABLE {wh.qualified(table)} (userid BIGINT, first_channel STRING, last_channel STRING, "
+            "bucket INT) USING parquet PARTITIONED BY (bucket)"
+        )
+    columns = ["userid", "first_channel", "last_channel", "bucket"]
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        kept = wh.read(table).join(batch.select("userid"), "userid", "left_anti")
-        wh.publish(kept.unionByName(batch), table, allow_empty=True)
+        changed = batch.withColumn("bucket", F.pmod(F.xxhash64("userid"), F.lit(buckets)).cast("int"))
+        touched = changed.select("bucket").distinct()
+        kept = (
+            wh.read(table).join(touched, "bucket", "left_semi")
+            .join(changed.select("userid"), "userid", "left_anti")
+        )
+        replace_partitions_of(wh, kept.select(*columns).unionByName(changed.select(*columns)), table)
 
     writer = picks.writeStream.outputMode("update").foreachBatch(merge)
     run_available(writer, f"{root}/_checkpoints/{table}")
-    return wh.read(table)
+    return wh.read(table).select("userid", "first_channel", "last_channel")
 
 
 STREAM_FIRST_LAST_TOUCH_SQL = """
