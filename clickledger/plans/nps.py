@@ -226,7 +226,7 @@ SELECT id, created_at, score FROM (
 """
 
 
-def _checks(name: str, found: DataFrame) -> DataFrame:
+def _named_check(name: str, found: DataFrame) -> DataFrame:
     return found.select(F.lit(name).alias("check_name"), F.col("found").cast("long").alias("found"))
 
 
@@ -252,8 +252,8 @@ def _validation_of(df: DataFrame, name: str) -> DataFrame:
         .groupBy("id").agg(F.count(F.lit(1)).alias("v"))
         .agg(F.count(F.when(F.col("v") > 1, F.lit(1))).alias("found"))
     )
-    checks = scores.unionByName(_checks("repeated_rows", repeated)).unionByName(
-        _checks("ids_with_versions", versions)
+    checks = scores.unionByName(_named_check("repeated_rows", repeated)).unionByName(
+        _named_check("ids_with_versions", versions)
     )
     return checks.select(F.lit(name).alias("table_name"), "check_name", "found")
 

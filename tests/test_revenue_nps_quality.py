@@ -1,4 +1,4 @@
-"""Revenue, NPS and data-quality queries compared with their reference SQL."""
+"""Revenue, NPS and data-quality queries compared with their DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -32,10 +32,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, query, sql):
+def test_matches_duckdb_sql(spark, sf_dir, duck, query, sql):
     assert_same_rows(query(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), duck_for(odd_dir), sql)

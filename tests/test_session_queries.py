@@ -1,4 +1,4 @@
-"""Session analytics compared with their reference SQL over the same tables."""
+"""Session analytics compared with their DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -28,12 +28,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, query, sql):
+def test_matches_duckdb_sql(spark, sf_dir, duck, query, sql):
     assert_same_rows(query(spark, sf_dir), duck, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, query, sql):
     from tests.conftest import duck_for
 
     con = duck_for(odd_dir)
