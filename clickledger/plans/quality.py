@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from clickledger.operators import running_max_before
 from clickledger.plans.common import as_timestamp, tables
 from clickledger.sources.order import read_with_position
-from clickledger.sources.tables import DOMAIN_TABLES
+from clickledger.sources.tables import DOMAIN_TABLES, SCHEMAS
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -172,8 +172,6 @@ def table_profile(spark: SparkSession, base_dir: str, names: Sequence[str] = tup
 
 
 def _profile_sql(t: str) -> str:
-    from clickledger.sources.tables import SCHEMAS
-
     parts = []
     for f in SCHEMAS[t].fields:
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
