@@ -29,7 +29,8 @@ def running_max_before(
     with_block = df.withColumn(blk, F.floor(F.col(position) / F.lit(block_rows)).cast("long"))
     in_block = Window.partitionBy(blk).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     local = with_block.withColumn("__local_max", F.max(value).over(in_block))
-    block_max = with_block.groupBy(blk).agg(F.max(value).alias("__block_max"))
+    # Taken from the windowed rows so both uses share one exchange of the input.
+    block_max = local.groupBy(blk).agg(F.max(value).alias("__block_max"))
     # One row per block: a single ordered pass over it is cheap.
     before = Window.orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select(blk, F.max("__block_max").over(before).alias("__prefix_max"))
