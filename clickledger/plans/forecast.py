@@ -109,7 +109,7 @@ def merge_forecasts(incoming: DataFrame, wh: Warehouse, table: str = "weather_fo
     Repeated stored rows collapse to one; dates no payload covers keep their
     stored row.
     """
-    merged = latest_forecasts(wh.read(table), incoming)
+    merged = latest_forecasts(wh.current(table), incoming)
     return wh.publish(merged, table, allow_empty=True, ddl_columns=FORECAST_DDL)
 
 

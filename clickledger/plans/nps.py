@@ -173,7 +173,7 @@ def nps_summary_history_of(
         start = lo.cast("timestamp_ntz")
         end = F.timestamp_add("DAY", F.lit(1), hi.cast("timestamp_ntz"))
         fresh = daily_nps_of(nps.where((F.col("created_at") >= start) & (F.col("created_at") < end)))
-        kept = wh.read(table).where(~F.col("ymd").between(lo, hi))
+        kept = wh.current(table).where(~F.col("ymd").between(lo, hi))
         wh.publish(kept.unionByName(fresh), table, allow_empty=True)
 
     run_by_days(log.pending(first_day, last_day), chunk_days, apply, log, stop_after)

@@ -64,6 +64,12 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def current(self, table: str) -> DataFrame:
+        """The target as a job should see it: a swap interrupted by a crash is
+        rolled back (its backup restored) before the table is read."""
+        self.recover(table)
+        return self.read(table)
+
     def tables(self) -> list[str]:
         return [t.name for t in self.spark.catalog.listTables(self.database)]
 

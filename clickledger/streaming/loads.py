@@ -71,7 +71,7 @@ def stream_daily_nps(
     def merge(batch: DataFrame, _batch_id: int) -> None:
         updates = batch.withColumn("month", F.date_format("ymd", "yyyy-MM"))
         months = updates.select("month").distinct()
-        current = wh.read(table).join(months, "month", "left_semi")
+        current = wh.current(table).join(months, "month", "left_semi")
         kept = current.join(updates.select("ymd", "id"), ["ymd", "id"], "left_anti")
         touched = kept.select(*columns).unionByName(updates.select(*columns))
         replace_partitions_of(wh, touched.repartition("month"), table)

@@ -171,7 +171,7 @@ def stream_first_last_touch(
         changed = batch.withColumn("bucket", F.pmod(F.xxhash64("userid"), F.lit(buckets)).cast("int"))
         touched = changed.select("bucket").distinct()
         kept = (
-            wh.read(table).join(touched, "bucket", "left_semi")
+            wh.current(table).join(touched, "bucket", "left_semi")
             .join(changed.select("userid"), "userid", "left_anti")
         )
         replace_partitions_of(wh, kept.select(*columns).unionByName(changed.select(*columns)), table)

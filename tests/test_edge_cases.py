@@ -229,3 +229,13 @@ def test_day_by_day_history_resumes(spark, sf_dir):
     want = nps.daily_nps_of(df).where(F.col("ymd").between("2024-01-01", "2024-03-31"))
     assert sorted(resumed.collect()) == sorted(want.collect())
     assert sorted(rerun.collect()) == sorted(want.collect())
+
+
+def test_merge_after_a_crashed_swap_restores_then_merges(spark):
+    wh = Warehouse.fresh(spark, "edge")
+    wh.create_table("nps_loaded", replication.NPS_DDL)
+    schema = "id long, created_at timestamp_ntz, score int"
+    wh.insert(spark.createDataFrame([(1, ts("2024-01-01 00:00:00"), 5)], schema), "nps_loaded")
+    wh.rename("nps_loaded", "nps_loaded__backup_crashed")  # a swap stopped between its renames
+    out = replication.upsert_latest(spark.createDataFrame([(2, ts("2024-01-02 00:00:00"), 9)], schema), wh, "nps_loaded")
+    assert sorted(r.id for r in out.collect()) == [1, 2]
