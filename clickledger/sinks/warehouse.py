@@ -17,9 +17,11 @@ table for the instant between the two renames; they never see partial data.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickledger.session import new_workspace
@@ -88,8 +90,12 @@ class Warehouse:
             f"CREATE TABLE {self.qualified(table)} LIKE {self.qualified(source)} USING parquet"
         )
 
-    def write(self, df: DataFrame, table: str, mode: str = "errorifexists") -> None:
-        df.write.format("parquet").mode(mode).saveAsTable(self.qualified(table))
+    def write(self, df: DataFrame, table: str, mode: str = "errorifexists",
+              partition_by: list[str] | None = None) -> None:
+        writer = df.write.format("parquet").mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self.qualified(table))
 
     def insert(self, df: DataFrame, table: str, columns: Iterable[str] | None = None) -> None:
         """Append ``df`` by name; with ``columns``, the others take their default.
@@ -124,7 +130,8 @@ class Warehouse:
     def staging_name(self, table: str) -> str:
         return f"{table}__stage_{uuid.uuid4().hex[:12]}"
 
-    def stage(self, df: DataFrame, table: str, ddl_columns: str | None = None) -> str:
+    def stage(self, df: DataFrame, table: str, ddl_columns: str | None = None,
+              partition_by: list[str] | None = None) -> str:
         """Write ``df`` into a new uniquely named staging table and return its name.
 
         With ``ddl_columns`` the staging table is created from that DDL first,
@@ -135,7 +142,7 @@ class Warehouse:
             self.create_table(staging, ddl_columns)
             self.insert(df, staging)
         else:
-            self.write(df, staging)
+            self.write(df, staging, partition_by=partition_by)
         return staging
 
     def require_rows(self, staging: str) -> int:
@@ -159,15 +166,39 @@ class Warehouse:
             if backup is not None and not self.exists(table):
                 self.rename(backup, table)
             raise
+        self._resync_partitions(table)
         if backup is not None:
             self.drop(backup)
 
+    def _resync_partitions(self, table: str) -> None:
+        """Point every partition of a renamed partitioned table at its new folder.
+
+        Renaming keeps the old partition paths in the catalog. The partition
+        count is set by the partitioning scheme (buckets, months), so this is a
+        bounded number of metadata statements.
+        """
+        name = self.qualified(table)
+        if not any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            return
+        location = (
+            self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+            .where("col_name = 'Location'").first()["data_type"].rstrip("/")
+        )
+        for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+            path = row[0]
+            spec = ", ".join(
+                f"{_quote(unquote(k))} = '{unquote(v)}'"
+                for k, v in (part.split("=", 1) for part in path.split("/"))
+            )
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{location}/{path}'")
+
     def recover(self, table: str) -> None:
         """Restore a backup a crashed swap left behind, if the target is missing."""
         prefix = f"{table}__backup_"
         backups = sorted(t for t in self.tables() if t.startswith(prefix))
         if backups and not self.exists(table):
             self.rename(backups[-1], table)
+            self._resync_partitions(table)
             backups = backups[:-1]
         for leftover in backups:
             self.drop(leftover)
@@ -178,13 +209,14 @@ class Warehouse:
         table: str,
         allow_empty: bool = False,
         ddl_columns: str | None = None,
+        partition_by: list[str] | None = None,
     ) -> DataFrame:
         """Stage ``df``, refuse an empty result unless allowed, swap it in.
 
         Returns the published table. If any step fails the previous table is
         left as it was.
         """
-        staging = self.stage(df, table, ddl_columns)
+        staging = self.stage(df, table, ddl_columns, partition_by)
         try:
             if not allow_empty:
                 self.require_rows(staging)
@@ -221,6 +253,37 @@ def replace_partitions_of(wh: "Warehouse", df: DataFrame, table: str) -> None:
         wh.drop(staging)
 
 
+BUCKET = "bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    """Hash bucket of ``key`` in ``[0, buckets)``; NULL keys share one bucket."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def merge_touched_buckets(
+    wh: "Warehouse", table: str, incoming: DataFrame, key: str, buckets: int, resolve
+) -> None:
+    """Merge ``incoming`` into ``table`` rewriting only the hash buckets it touches.
+
+    ``table`` is partitioned by a bucket of ``key``; a table without that
+    layout is rewritten into it once. ``resolve(current, incoming)`` returns the
+    new rows of the touched buckets from their current rows and the incoming
+    rows (both without the bucket column).
+    """
+    current = wh.current(table)
+    if BUCKET not in current.columns:
+        wh.publish(current.withColumn(BUCKET, bucket_of(key, buckets)), table,
+                   allow_empty=True, partition_by=[BUCKET])
+        current = wh.read(table)
+    columns = [c for c in current.columns if c != BUCKET]
+    tagged = incoming.select(*columns).withColumn(BUCKET, bucket_of(key, buckets))
+    touched = tagged.select(BUCKET).distinct()
+    in_touched = current.join(touched, BUCKET, "left_semi").select(*columns)
+    merged = resolve(in_touched, tagged.select(*columns)).select(*columns)
+    replace_partitions_of(wh, merged.withColumn(BUCKET, bucket_of(key, buckets)), table)
+
+
 def ddl_of(schema: T.StructType) -> str:
     """Column DDL for a schema, for ``CREATE TABLE``."""
     return ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)

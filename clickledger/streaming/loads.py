@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from clickledger.functions import nps_score
 from clickledger.functions.nps import DETRACTOR_MAX_SCORE, PROMOTER_MIN_SCORE
 from clickledger.plans.forecast import incoming_forecasts, merge_forecasts
-from clickledger.plans.replication import upsert_latest
+from clickledger.plans.replication import latest_versions
 from clickledger.sinks import Warehouse
-from clickledger.sinks.warehouse import replace_partitions_of
+from clickledger.sinks.warehouse import BUCKET, merge_touched_buckets, replace_partitions_of
 from clickledger.sources.lines import bad_lines, parse_lines, split_file_text
 from clickledger.sources.tables import stream_table
 from clickledger.streaming.runner import BatchLedger, once_per_batch, run_available
@@ -25,22 +25,24 @@ from clickledger.streaming.sessions import _workspace
 
 def stream_nps_upsert_into(
     spark: SparkSession, base_dir: str, wh: Warehouse, table: str, checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, buckets: int = 64,
 ) -> DataFrame:
     """Upsert streamed survey responses into ``table`` batch by batch.
 
     Every batch keeps the newest version per id over the stored and arriving
     rows (ties to an arriving row, then the greater score, NULL first), so
-    the final table does not depend on batch boundaries.
+    the final table does not depend on batch boundaries. The table is kept in
+    ``buckets`` hash buckets of id and a batch rewrites only the buckets its
+    ids fall in.
     """
     source = stream_table(spark, base_dir, "nps", max_files_per_trigger)
     ledger = BatchLedger(wh, f"{table}__batches")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        upsert_latest(batch, wh, table)
+        merge_touched_buckets(wh, table, batch, "id", buckets, latest_versions)
 
     run_available(source.writeStream.foreachBatch(once_per_batch(ledger, apply)), checkpoint)
-    return wh.read(table)
+    return wh.read(table).drop(BUCKET)
 
 
 def stream_daily_nps(

@@ -239,3 +239,12 @@ def test_merge_after_a_crashed_swap_restores_then_merges(spark):
     wh.rename("nps_loaded", "nps_loaded__backup_crashed")  # a swap stopped between its renames
     out = replication.upsert_latest(spark.createDataFrame([(2, ts("2024-01-02 00:00:00"), 9)], schema), wh, "nps_loaded")
     assert sorted(r.id for r in out.collect()) == [1, 2]
+
+
+def test_partitioned_publish_reads_back_every_row(spark):
+    wh = Warehouse.fresh(spark, "edge")
+    rows = spark.range(200).select(F.col("id"), (F.col("id") % 7).cast("int").alias("part"))
+    wh.publish(rows, "p", partition_by=["part"])
+    assert wh.read("p").count() == 200
+    wh.publish(rows.where(F.col("id") < 50), "p", partition_by=["part"])
+    assert wh.read("p").count() == 50
