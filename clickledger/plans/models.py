@@ -21,7 +21,7 @@ from clickledger.plans.common import tables
 from clickledger.sources.lines import accepted_lines, parse_lines
 
 # Optimiser iterations of the logistic regression; the fits converge well before this.
-MAX_ITER = 30
+MAX_ITER = 15
 
 # Last hex digits of a sessionid that put a row in the test set.
 TEST_HEX_DIGITS = ["0", "1", "2", "3"]
