@@ -1,5 +1,6 @@
 """Column-level helpers: dates, NPS arithmetic and NULL-aware ordering."""
 
+from clickledger.functions.arith import int_div_or_null
 from clickledger.functions.dates import (
     epoch_local_date,
     hour_of,
@@ -15,6 +16,7 @@ __all__ = [
     "desc_key",
     "epoch_local_date",
     "hour_of",
+    "int_div_or_null",
     "month_prefix",
     "month_text",
     "nps_score",

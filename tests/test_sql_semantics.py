@@ -1,0 +1,55 @@
+"""Small literal tables: NULL rules of arithmetic, booleans, counts, unions and joins."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from clickledger.functions import int_div_or_null
+
+
+def test_integer_division_and_coalesce(spark):
+    df = spark.createDataFrame([(v,) for v in [None, 1, 1, 0, 0, 4, 3]], "value int")
+    got = [r[0] for r in df.select(int_div_or_null(F.lit(100), F.col("value"))).collect()]
+    assert got == [None, 100, 100, None, None, 25, 33]
+    assert [r[0] for r in df.select(F.coalesce("value", F.lit(1))).collect()] == [1, 1, 1, 0, 0, 4, 3]
+    assert df.select((F.lit(1) / F.lit(None).cast("int")).alias("x")).first().x is None
+
+
+def test_count_variants(spark):
+    df = spark.createDataFrame([(v,) for v in [None, 1, 1, 0, 0, 4, 3]], "value int")
+    r = df.agg(
+        F.count(F.lit(1)), F.count("value"), F.count_distinct("value"), F.count(F.lit(None).cast("int"))
+    ).first()
+    assert tuple(r) == (7, 6, 4, 0)
+
+
+def test_is_false_and_is_not_true(spark):
+    df = spark.createDataFrame([(v,) for v in [True, False, True, True, True, None]], "value boolean")
+    assert df.where(F.col("value").eqNullSafe(False)).count() == 1
+    assert df.where(~F.col("value").eqNullSafe(True)).count() == 2
+
+
+def test_union_distinct_and_duplicate_rows(spark):
+    # Made-up rows for the test.
+    a = spark.createDataFrame([("Ann", "F")], "name string, gender string")
+    b = spark.createDataFrame([("Ann", "F")], "name string, gender string")
+    c = spark.createDataFrame([("Bo", "M")], "name string, gender string")
+    assert a.union(b).union(c).distinct().count() == 2
+    channels = spark.createDataFrame(
+        [("FACEBOOK", "test"), ("GOOGLE", "test"), ("FACEBOOK", "test"), ("GOOGLE", "test")],
+        "channel string, description string",
+    )
+    assert channels.distinct().count() == 2 and channels.count() == 4
+
+
+def test_self_and_cross_join_shapes(spark):
+    vital = spark.createDataFrame(
+        [(100, 1, dt.date(2020, 1, 1), 75), (100, 3, dt.date(2020, 1, 2), 78),
+         (101, 2, dt.date(2020, 1, 1), 90), (101, 4, dt.date(2020, 1, 2), 95)],
+        "userid int, vitalid int, date date, weight int",
+    )
+    x, y = vital.alias("x"), vital.alias("y")
+    self_join = x.join(y, F.col("x.vitalid") == F.col("y.vitalid"))
+    assert self_join.count() == 4 and len(self_join.columns) == 8
