@@ -25,7 +25,7 @@ from clickledger.streaming.sessions import _workspace
 
 def stream_nps_upsert_into(
     spark: SparkSession, base_dir: str, wh: Warehouse, table: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, buckets: int = 64,
+    max_files_per_trigger: int | None = None, buckets: int = 16,
 ) -> DataFrame:
     """Upsert streamed survey responses into ``table`` batch by batch.
 
@@ -33,7 +33,7 @@ def stream_nps_upsert_into(
     rows (ties to an arriving row, then the greater score, NULL first), so
     the final table does not depend on batch boundaries. The table is kept in
     ``buckets`` hash buckets of id and a batch rewrites only the buckets its
-    ids fall in.
+    ids fall in; size ``buckets`` so one bucket holds about a gigabyte.
     """
     source = stream_table(spark, base_dir, "nps", max_files_per_trigger)
     ledger = BatchLedger(wh, f"{table}__batches")

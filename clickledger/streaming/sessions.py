@@ -140,14 +140,15 @@ FROM session_transaction c JOIN user_session_channel a ON a.sessionid = c.sessio
 
 def stream_first_last_touch(
     spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None,
-    max_files_per_trigger: int | None = None, table: str = "first_last_touch", buckets: int = 64,
+    max_files_per_trigger: int | None = None, table: str = "first_last_touch", buckets: int = 16,
 ) -> DataFrame:
     """Each user's first and last channel, kept current as session starts arrive.
 
     Per-user state is the smallest and greatest ``(ts, sessionid, channel)``
     seen so far, held in the checkpointed state store. The target table is
     partitioned into ``buckets`` hash buckets of userid, and each micro-batch
-    rewrites only the buckets holding the users it changed.
+    rewrites only the buckets holding the users it changed. Size ``buckets``
+    so one bucket holds about a gigabyte.
     """
     wh, root = _workspace(spark, warehouse, "touch")
     st = stream_table(spark, base_dir, "session_timestamp", max_files_per_trigger)
