@@ -248,3 +248,24 @@ def test_partitioned_publish_reads_back_every_row(spark):
     assert wh.read("p").count() == 200
     wh.publish(rows.where(F.col("id") < 50), "p", partition_by=["part"])
     assert wh.read("p").count() == 50
+
+
+def test_backfill_resumes_and_reruns_to_the_same_table(spark, sf_dir):
+    nps_rows = spark.read.parquet(os.path.join(sf_dir, "nps.parquet"))
+    loaded = spark.read.parquet(os.path.join(sf_dir, "nps_loaded.parquet"))
+    root = tempfile.mkdtemp(prefix="backfill-")
+
+    def fresh():
+        wh = Warehouse.fresh(spark, "edge")
+        wh.create_table("nps_loaded", replication.NPS_DDL)
+        wh.insert(loaded, "nps_loaded")
+        return wh
+
+    wh = fresh()
+    replication.backfill(nps_rows, wh, "nps_loaded", "2024-07-01", "2024-09-30", root, chunk_days=30, stop_after=1)
+    resumed = replication.backfill(nps_rows, wh, "nps_loaded", "2024-07-01", "2024-09-30", root, chunk_days=30)
+    rerun = replication.backfill(nps_rows, wh, "nps_loaded", "2024-07-01", "2024-09-30", root, chunk_days=7)
+    in_range = nps_rows.where(F.col("created_at").between("2024-07-01", "2024-09-30 23:59:59.999999"))
+    want = replication.upsert_latest(in_range, fresh(), "nps_loaded")
+    assert sorted(resumed.collect()) == sorted(want.collect())
+    assert sorted(rerun.collect()) == sorted(want.collect())
