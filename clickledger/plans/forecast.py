@@ -104,13 +104,22 @@ def latest_forecasts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def merge_forecasts(incoming: DataFrame, wh: Warehouse, table: str = "weather_forecast") -> DataFrame:
     """Merge stamped forecast rows into ``table``, keeping the latest per key.
 
-    The staging table is built from the current target plus the incoming
-    rows, reduced to the latest row per key, then swapped in for the target.
+    1. copy the current target into a uniquely named staging table,
+    2. append the incoming rows, stamped as incoming, to that copy,
+    3. reduce the copy to the latest row per (city_id, date),
+    4. publish the result through a second staging table and swap it in.
+
     Repeated stored rows collapse to one; dates no payload covers keep their
-    stored row.
+    stored row; rerunning with the same rows changes nothing. The forecast
+    table holds one row per city and date, so the extra copy is small.
     """
-    merged = latest_forecasts(wh.current(table), incoming)
-    return wh.publish(merged, table, allow_empty=True, ddl_columns=FORECAST_DDL)
+    copy = wh.stage(wh.current(table).select(*FORECAST_COLUMNS, F.lit(0).alias("__src")), table)
+    try:
+        wh.insert(incoming.select(*FORECAST_COLUMNS, F.lit(1).alias("__src")), copy)
+        merged = keep_latest(wh.read(copy), ["city_id", "date"], forecast_order(F.col("__src"))).drop("__src")
+        return wh.publish(merged, table, allow_empty=True, ddl_columns=FORECAST_DDL)
+    finally:
+        wh.drop(copy)
 
 
 FORECAST_INCREMENTAL_SQL = """
