@@ -5,6 +5,8 @@ row's key, builds features with DataFrame expressions, hashes them into a
 sparse vector (``FeatureHasher``) and fits a logistic regression, which
 MLlib trains with distributed gradient aggregation. Test labels are never
 used for fitting, and per-user rates are computed from training rows only.
+The labelled rows feed several passes (rates, fitting, scoring), so they are
+written once with ``checkpoint()`` to the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -135,7 +137,7 @@ def refund_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.col("channel_norm"), F.lit("unknown")).alias("channel_norm"),
         F.log1p(F.greatest(F.coalesce(F.col("amount"), F.lit(0)), F.lit(0)).cast("double")).alias("log_amount"),
         F.col("refunded").cast("double").alias("label"),
-    )
+    ).checkpoint()
     is_test = _is_test_session(F.col("sessionid"))
     scored = _fit_predict(
         rows.where(~is_test), rows.where(is_test), ["channel_norm", "log_amount"], "label",
@@ -151,7 +153,7 @@ def conversion_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame
     attrs = _session_attributes(usc)
     rows = attrs.join(paid, "sessionid", "left").withColumn(
         "converted", F.coalesce(F.col("__paid"), F.lit(False))
-    ).withColumn("label", F.col("converted").cast("double")).drop("__paid")
+    ).withColumn("label", F.col("converted").cast("double")).drop("__paid").checkpoint()
     is_test = _is_test_session(F.col("sessionid"))
     train, test = rows.where(~is_test), rows.where(is_test)
     rates = _user_rate(train, "label")
