@@ -119,3 +119,17 @@ def test_first_last_by_puts_null_times_last(spark):
     order = [F.col("ts").isNull().alias("tn"), F.col("ts").alias("ts"), F.col("sid").alias("sid")]
     got = {r.u: (r.first, r.last) for r in first_last_by(df, ["u"], order, "ch", "first", "last").collect()}
     assert got == {1: ("search", "social"), 2: ("video", None)}
+
+
+def test_sequence_spreads_a_group_holding_a_third_of_rows(spark):
+    rng = random.Random(9)
+    hot = [(1, rng.randint(0, 10_000), "h") for _ in range(10_000)]
+    rest = [(rng.randint(2, 5_000), rng.randint(0, 10_000), "r") for _ in range(20_000)]
+    df = spark.createDataFrame(hot + rest, SCHEMA)
+    numbered = number_rows(df, ["g"], [F.col("t").asc_nulls_last(), F.col("s").asc_nulls_last()], "seq",
+                           num_partitions=16)
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    # The hot group (a third of all rows) is cut across partitions: none holds it whole.
+    assert max(sizes) < 0.2 * sum(sizes)
+    hot_seq = sorted(r.seq for r in numbered.where(F.col("g") == 1).select("seq").collect())
+    assert hot_seq == list(range(1, 10_001))
