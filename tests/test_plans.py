@@ -54,3 +54,21 @@ def test_day_filter_reaches_the_scan(spark, sf_dir):
 def test_scans_read_only_needed_columns(spark, sf_dir):
     plan = plan_of(sessions.peak_hour(spark, sf_dir))
     assert "ReadSchema: struct<ts:timestamp_ntz>" in plan
+
+
+def test_bucketed_session_tables_join_without_exchange(spark, sf_dir):
+    from clickledger.plans.common import sessions as joined
+    from clickledger.plans.layout import bucket_session_tables
+    from clickledger.sinks import Warehouse
+
+    t = bucket_session_tables(spark, sf_dir, Warehouse.fresh(spark, "layout"), buckets=8)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = joined(t["user_session_channel"], t["session_timestamp"])
+        plan = plan_of(rows)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        direct = joined(*tables(spark, sf_dir, "user_session_channel", "session_timestamp"))
+        assert rows.count() == direct.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
