@@ -9,7 +9,7 @@ from clickledger.functions.dates import (
     weekday_sunday0,
 )
 from clickledger.functions.nps import nps_score, round_half_away
-from clickledger.functions.ordering import asc_key, desc_key, nulls_last_key
+from clickledger.functions.ordering import asc_key, desc_key
 
 __all__ = [
     "asc_key",
@@ -20,7 +20,6 @@ __all__ = [
     "month_prefix",
     "month_text",
     "nps_score",
-    "nulls_last_key",
     "round_half_away",
     "weekday_sunday0",
 ]

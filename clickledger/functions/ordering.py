@@ -9,12 +9,6 @@ explicit and the comparison is a plain struct comparison.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def nulls_last_key(c: Column, name: str) -> list[Column]:
-    """Struct fields that sort ``c`` ascending with NULL after every value."""
-    return [c.isNull().alias(f"{name}_isnull"), c.alias(name)]
 
 
 def asc_key(c: Column, name: str, nulls_last: bool = True) -> list[Column]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions.ordering import asc_key
 from clickledger.sources.tables import read_table
 
 
@@ -26,12 +27,7 @@ def touch_order() -> list[Column]:
 
     Encoded as struct fields so ``min``/``max`` pick the first and last row.
     """
-    return [
-        F.col("ts").isNull().alias("ts_null"),
-        F.col("ts").alias("ts"),
-        F.col("sessionid").isNull().alias("sid_null"),
-        F.col("sessionid").alias("sid"),
-    ]
+    return asc_key(F.col("ts"), "ts") + asc_key(F.col("sessionid"), "sid")
 
 
 def touch_sort() -> list[Column]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions.ordering import desc_key
 from clickledger.operators import keep_latest
 from clickledger.plans.common import as_timestamp, tables
 from clickledger.sinks import Warehouse
@@ -86,10 +87,9 @@ FROM e WHERE pos > 1
 
 def forecast_order(source_rank: Column) -> list[Column]:
     """Greatest created_date, then the source rank, then temps with NULL first."""
-    order = [F.col("created_date").isNotNull().alias("c_known"), F.col("created_date").alias("c"),
-             source_rank.alias("src")]
+    order = desc_key(F.col("created_date"), "c", nulls_first=False) + [source_rank.alias("src")]
     for c in ("temp", "min_temp", "max_temp"):
-        order += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c)]
+        order += desc_key(F.col(c), c, nulls_first=True)
     return order
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions import month_text, nps_score
 from clickledger.functions.nps import DETRACTOR_MAX_SCORE, PROMOTER_MIN_SCORE
+from clickledger.functions.ordering import desc_key
 from clickledger.operators import keep_latest
 from clickledger.plans.common import as_timestamp, day_range, tables
 from clickledger.sinks import Warehouse
@@ -202,11 +203,10 @@ NPS_SUMMARY_HISTORY_SQL = DAILY_NPS_SQL.replace(
 def latest_response_order(source_rank: Column | None = None) -> list[Column]:
     """Order of survey-response versions: newest created_at, then a source rank,
     then the greater score with NULL first."""
-    order = [F.col("created_at").isNotNull().alias("ca_known"), F.col("created_at").alias("ca")]
+    order = desc_key(F.col("created_at"), "ca", nulls_first=False)
     if source_rank is not None:
         order.append(source_rank.alias("src"))
-    order += [F.col("score").isNull().alias("score_null"), F.col("score").alias("sc")]
-    return order
+    return order + desc_key(F.col("score"), "sc", nulls_first=True)
 
 
 def dedup_latest_of(nps: DataFrame) -> DataFrame:
