@@ -45,8 +45,9 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    The setting is read from the session. Only when it is unset (a local test
-    session) is a fresh folder made and registered as the checkpoint folder.
+    The setting is read from the session. Only when it is unset in a local
+    session (tests, single-machine runs) is a fresh folder made and registered
+    as the checkpoint folder; on a cluster an unset setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+        # A single-machine session: a local folder is shared by every task.
         configured = tempfile.mkdtemp(prefix="clickledger-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
