@@ -160,6 +160,42 @@ def approx_heavy_users(spark: SparkSession, base_dir: str, share: float = 0.01)
     return counts.where(F.col("sessions") >= total * F.lit(share))
 
 
+def rolling_weekly_active_users(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Distinct users active in the ``days`` days ending on each day.
+
+    One row per calendar day from the first to the last day with a timed
+    session. Each (user, day) pair is deduplicated first and then counted in
+    the ``days`` windows it belongs to, so the fan-out is over distinct pairs,
+    never over raw session rows.
+    """
+    usc, st = tables(spark, base_dir, "user_session_channel", "session_timestamp")
+    rows = sessions(usc, st).where(F.col("ts").isNotNull())
+    pairs = rows.where(F.col("userid").isNotNull()).select("userid", F.to_date("ts").alias("d")).distinct()
+    last_day = rows.select(F.max(F.to_date("ts"))).scalar()
+    spread = pairs.select(
+        "userid", F.explode(F.sequence(F.col("d"), F.date_add(F.col("d"), days - 1))).alias("day")
+    ).where(F.col("day") <= last_day)
+    counted = spread.groupBy("day").agg(F.count_distinct("userid").alias("active_users"))
+    # Days without any user in their window still get a row (0), from the calendar.
+    calendar = rows.select(F.min(F.to_date("ts")).alias("a"), F.max(F.to_date("ts")).alias("b")).select(
+        F.explode(F.sequence("a", "b")).alias("day")
+    )
+    return calendar.join(counted, "day", "left").select(
+        "day", F.coalesce(F.col("active_users"), F.lit(0)).cast("long").alias("active_users")
+    )
+
+
+ROLLING_WEEKLY_ACTIVE_USERS_SQL = """
+WITH r AS (SELECT a.userid, CAST(b.ts AS DATE) AS d
+           FROM user_session_channel a JOIN session_timestamp b ON a.sessionid = b.sessionid
+           WHERE b.ts IS NOT NULL),
+cal AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM r)
+SELECT cal.day, count(DISTINCT r.userid) AS active_users
+FROM cal LEFT JOIN r ON r.d BETWEEN cal.day - INTERVAL 6 DAY AND cal.day
+GROUP BY 1
+"""
+
+
 def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct users and sessions per calendar day of the session start."""
     usc, st = tables(spark, base_dir, "user_session_channel", "session_timestamp")

@@ -14,6 +14,7 @@ CASES = [
     (s.weekday_hour_heatmap, s.WEEKDAY_HOUR_HEATMAP_SQL),
     (s.monthly_active_user_summary, s.MONTHLY_ACTIVE_USER_SUMMARY_SQL),
     (s.daily_active_users, s.DAILY_ACTIVE_USERS_SQL),
+    (s.rolling_weekly_active_users, s.ROLLING_WEEKLY_ACTIVE_USERS_SQL),
     (s.channel_daily_sessions, s.CHANNEL_DAILY_SESSIONS_SQL),
     (s.monthly_new_users, s.MONTHLY_NEW_USERS_SQL),
     (s.monthly_cohort_retention, s.MONTHLY_COHORT_RETENTION_SQL),
