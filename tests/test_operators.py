@@ -133,3 +133,12 @@ def test_sequence_spreads_a_group_holding_a_third_of_rows(spark):
     assert max(sizes) < 0.2 * sum(sizes)
     hot_seq = sorted(r.seq for r in numbered.where(F.col("g") == 1).select("seq").collect())
     assert hot_seq == list(range(1, 10_001))
+
+
+def test_sequence_of_nothing_is_empty(spark, sf_dir):
+    from clickledger.plans import sessions
+
+    empty = spark.createDataFrame([], SCHEMA)
+    assert number_rows(empty, ["g"], [F.col("t").asc_nulls_last()], "seq", num_partitions=4).count() == 0
+    assert sessions.user_session_sequence(spark, sf_dir, userids=(-1,)).count() == 0
+    assert sessions.user_session_endpoints(spark, sf_dir, userids=(-1,)).count() == 0
