@@ -269,3 +269,10 @@ def test_backfill_resumes_and_reruns_to_the_same_table(spark, sf_dir):
     want = replication.upsert_latest(in_range, fresh(), "nps_loaded")
     assert sorted(resumed.collect()) == sorted(want.collect())
     assert sorted(rerun.collect()) == sorted(want.collect())
+
+
+def test_peak_hour_and_monthly_active_users_on_fixture(session_tables):
+    usc, st, _ = session_tables
+    assert [tuple(r) for r in sessions.peak_hour_of(st).collect()] == [(10, 3)]
+    got = sorted(tuple(r) for r in sessions.monthly_active_users_of(usc, st).collect())
+    assert got == [("2019-05", 3), ("2019-06", 1)]
