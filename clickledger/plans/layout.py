@@ -23,14 +23,14 @@ def bucket_session_tables(
 ) -> dict[str, DataFrame]:
     """Write the session tables bucketed by ``sessionid``; return them as catalog tables.
 
-    Size ``buckets`` so a bucket of the largest table is a few hundred MB.
+    Size ``buckets`` so a bucket of the largest table is a few hundred MB. The
+    tables must not exist yet in ``wh``.
     """
     out = {}
     for name in SESSION_TABLES:
         target = f"{name}_by_session"
-        wh.drop(target)
         (
-            read_table(spark, base_dir, name).write.format("parquet")
+            read_table(spark, base_dir, name).write.format("parquet").mode("errorifexists")
             .bucketBy(buckets, "sessionid").sortBy("sessionid")
             .saveAsTable(wh.qualified(target))
         )

@@ -10,7 +10,8 @@ that the same query reads destroys it. Every replacing load therefore:
 5. drops the backup.
 
 A backup left behind by a crashed run is restored by :meth:`Warehouse.recover`
-before the next load. One writer per table is assumed. Readers can miss the
+before the next load. Only staging and backup tables made by the running job
+are dropped. One writer per table is assumed. Readers can miss the
 table for the instant between the two renames; they never see partial data.
 """
 
@@ -76,10 +77,8 @@ class Warehouse:
         return [t.name for t in self.spark.catalog.listTables(self.database)]
 
     # -- writes ----------------------------------------------------------
-    def create_table(self, table: str, ddl_columns: str, replace: bool = False) -> None:
+    def create_table(self, table: str, ddl_columns: str) -> None:
         """``CREATE TABLE`` with typed columns (``VARCHAR(n)`` and ``DEFAULT`` allowed)."""
-        if replace:
-            self.drop(table)
         self.spark.sql(
             f"CREATE TABLE {self.qualified(table)} ({ddl_columns}) USING parquet"
         )
@@ -193,15 +192,13 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{location}/{path}'")
 
     def recover(self, table: str) -> None:
-        """Restore a backup a crashed swap left behind, if the target is missing."""
+        """Restore the newest backup a crashed swap left behind, if the target is
+        missing. Other leftovers are kept for inspection, never deleted here."""
         prefix = f"{table}__backup_"
         backups = sorted(t for t in self.tables() if t.startswith(prefix))
         if backups and not self.exists(table):
             self.rename(backups[-1], table)
             self._resync_partitions(table)
-            backups = backups[:-1]
-        for leftover in backups:
-            self.drop(leftover)
 
     def publish(
         self,
