@@ -276,3 +276,21 @@ def test_peak_hour_and_monthly_active_users_on_fixture(session_tables):
     assert [tuple(r) for r in sessions.peak_hour_of(st).collect()] == [(10, 3)]
     got = sorted(tuple(r) for r in sessions.monthly_active_users_of(usc, st).collect())
     assert got == [("2019-05", 3), ("2019-06", 1)]
+
+
+def test_failed_second_rename_restores_the_target(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "edge")
+    wh.publish(spark.createDataFrame([(1,)], "x int"), "t")
+    real_rename = Warehouse.rename
+
+    def flaky(self, source, target):
+        if "__stage_" in source:
+            raise RuntimeError("made-up failure of the second rename")
+        return real_rename(self, source, target)
+
+    monkeypatch.setattr(Warehouse, "rename", flaky)
+    with pytest.raises(RuntimeError):
+        wh.publish(spark.createDataFrame([(2,)], "x int"), "t")
+    monkeypatch.setattr(Warehouse, "rename", real_rename)
+    assert [r.x for r in wh.read("t").collect()] == [1]
+    assert not [n for n in wh.tables() if "__stage_" in n]
