@@ -13,12 +13,14 @@ task never finishes. This operator spreads the work instead:
    group and how many rows of the last group it holds. That table has one row
    per partition, so its size is bounded by the partition count.
 4. A group can continue from earlier partitions only as the first group of a
-   partition; its offset is the sum of the last-group counts of the earlier
-   partitions that end in the same group. The offset table is broadcast
-   (bounded by the partition count) and added to the local rank.
-
-Two shuffles in total (the range exchange and a small aggregate of per-group
-counts), no skewed task, and no all-pairs or cross join.
+   partition, and then the partition just before ends in the same group. The
+   offset is the running total of that group's rows over the partitions that
+   end in it (a window over the one-row-per-partition table), read at the
+   partition just before. The offset table is broadcast (bounded by the
+   partition count) and added to the local rank.
+
+One full shuffle (the range exchange) plus small aggregates, no skewed task,
+and no pairwise or cross join.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,17 +121,22 @@ def number_rows(
         F.col("last.__rows").alias("__tail_rows"),
         *[F.col(f"last.l_{g}").alias(f"__t_{g}") for g in group],
     )
-    # Both sides hold one row per partition, a size bounded by ``n``.
-    offsets = (
-        heads.join(
-            F.broadcast(tails),
-            (F.col("__q") < F.col("__p"))
-            & _null_safe_equal([F.col(f"__h_{g}") for g in group], [F.col(f"__t_{g}") for g in group]),
-            "inner",
-        )
-        .groupBy("__p", *[f"__h_{g}" for g in group])
-        .agg(F.sum("__tail_rows").alias("__offset"))
+    # A group's rows are contiguous in the global order, so the partitions ending
+    # in a group form one run; the running row total along that run, taken at
+    # the non-empty partition just before ``p``, is the offset of ``p``'s first group.
+    # Empty partitions have no row here, so each partition is linked to the next
+    # non-empty one; the table has one row per partition, so one ordered pass is cheap.
+    run = Window.partitionBy(*[f"__t_{g}" for g in group]).orderBy("__q")
+    totals = tails.withColumn("__offset", F.sum("__tail_rows").over(run)).withColumn(
+        "__next", F.lead("__q").over(Window.orderBy("__q"))
     )
+    # Both sides hold one row per partition, a size bounded by ``n``.
+    offsets = heads.join(
+        F.broadcast(totals),
+        (F.col("__next") == F.col("__p"))
+        & _null_safe_equal([F.col(f"__h_{g}") for g in group], [F.col(f"__t_{g}") for g in group]),
+        "inner",
+    ).select("__p", *[f"__h_{g}" for g in group], "__offset")
 
     out_schema = T.StructType(ranged.schema.fields + [T.StructField(_LRANK, T.LongType())])
     ranked = ranged.mapInPandas(_local_ranks(group), out_schema)

@@ -142,3 +142,10 @@ def test_sequence_of_nothing_is_empty(spark, sf_dir):
     assert number_rows(empty, ["g"], [F.col("t").asc_nulls_last()], "seq", num_partitions=4).count() == 0
     assert sessions.user_session_sequence(spark, sf_dir, userids=(-1,)).count() == 0
     assert sessions.user_session_endpoints(spark, sf_dir, userids=(-1,)).count() == 0
+
+
+def test_sequence_with_duplicates_and_more_partitions_than_keys(spark):
+    rows = [(1, 5, "same")] * 1000 + [(1, t, "x") for t in range(500)] + [(None, 1, None)] * 3
+    got = _spark_sequence(spark, rows, 48)
+    want = _brute_sequence(rows)
+    assert [(g, seq, t, s) for g, t, s, seq in got] == [(g, seq, t, s) for g, t, s, seq in want]
