@@ -63,3 +63,18 @@ def test_jdbc_day_extract_is_filtered_by_the_database(spark, sf_dir):
     out = replicate_day(source, wh, "nps_loaded", "2024-07-01", os.path.join(tempfile.mkdtemp(), "stage"))
     want = nps.where(F.to_date("created_at") == dt.date(2024, 7, 1)).select("id").distinct().count()
     assert out.count() == want
+
+
+def test_copy_columns_with_reader_options(spark):
+    from clickledger.plans.replication import copy_columns
+
+    folder = tempfile.mkdtemp(prefix="staged-")
+    # Made-up staged rows for the test: pipe-separated, NULL written as \N.
+    with open(os.path.join(folder, "part-0.csv"), "w") as fh:
+        fh.write("1|2024-07-01 10:00:00.000000|9\n2|2024-07-01 11:00:00.000000|\\N\n")
+    wh = Warehouse.fresh(spark, "copycols")
+    out = copy_columns(spark, wh, "t", folder, ["id", "created_at", "score"],
+                       "id BIGINT, created_at TIMESTAMP, score INT, source STRING DEFAULT 'staged'",
+                       {"sep": "|", "nullValue": "\\N"})
+    got = sorted((r.id, r.score, r.source) for r in out.collect())
+    assert got == [(1, 9, "staged"), (2, None, "staged")]
