@@ -88,3 +88,20 @@ def test_restart_resumes_without_double_counting(spark, sf_dir):
         .count()
     )
     assert sorted(got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_session_dedup_emits_no_repeats_across_a_restart(spark, sf_dir):
+    from clickledger.sinks import Warehouse
+
+    st = read_table(spark, sf_dir, "session_timestamp")
+    base = tempfile.mkdtemp(prefix="dedup-restart-")
+    folder = os.path.join(base, "session_timestamp.parquet")
+    first, second = st.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(folder)
+    wh = Warehouse.fresh(spark, "dedup")
+    ss.stream_session_dedup(spark, base, warehouse=wh)
+    # The second wave repeats sessions already emitted before the restart.
+    second.unionByName(first.limit(200)).write.mode("append").parquet(folder)
+    out = ss.stream_session_dedup(spark, base, warehouse=wh)
+    assert out.count() == st.select("sessionid").distinct().count()
+    assert out.select("sessionid").distinct().count() == out.count()
