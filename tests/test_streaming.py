@@ -105,3 +105,30 @@ def test_session_dedup_emits_no_repeats_across_a_restart(spark, sf_dir):
     out = ss.stream_session_dedup(spark, base, warehouse=wh)
     assert out.count() == st.select("sessionid").distinct().count()
     assert out.select("sessionid").distinct().count() == out.count()
+
+
+@pytest.mark.parametrize(
+    "query,table,sql",
+    [
+        (ss.stream_channel_revenue, "session_transaction", ss.STREAM_CHANNEL_REVENUE_SQL),
+        (ss.stream_monthly_active_users, "session_timestamp", ss.STREAM_MONTHLY_ACTIVE_USERS_SQL),
+    ],
+    ids=["channel_revenue", "monthly_active_users"],
+)
+def test_restart_with_new_files_matches_batch(spark, sf_dir, query, table, sql):
+    from clickledger.sinks import Warehouse
+
+    base = tempfile.mkdtemp(prefix="restart2-")
+    read_table(spark, sf_dir, "user_session_channel").write.parquet(os.path.join(base, "user_session_channel.parquet"))
+    src = read_table(spark, sf_dir, table)
+    first, second = src.randomSplit([0.5, 0.5], seed=5)
+    folder = os.path.join(base, f"{table}.parquet")
+    first.write.parquet(folder)
+    wh = Warehouse.fresh(spark, "restart2")
+    query(spark, base, warehouse=wh)
+    second.write.mode("append").parquet(folder)
+    got = query(spark, base, warehouse=wh)
+    con = duck_for(base)
+    for name in (table, "user_session_channel"):
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet/*.parquet')")
+    assert_same_rows(got, con, sql)
