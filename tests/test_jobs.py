@@ -73,3 +73,11 @@ def test_build_summary_kinds(spark, sf_dir):
     with pytest.raises(EmptyResultError):
         jobs.build_summary(spark, sf_dir, wh, "nps", "1999-01-01")
     assert wh.read("nps_summary").count() == 1
+
+
+def test_csv_refresh_skipping_line_one(spark, sf_dir, landed, duck):
+    from clickledger.plans.name_gender import NAME_GENDER_REFRESH_SKIP_HEADER_SQL
+    from tests.conftest import assert_same_rows
+
+    got = jobs.csv_refresh(spark, os.path.join(landed, "csv"), Warehouse.fresh(spark, "jobs"), header="skip")
+    assert_same_rows(got, duck, NAME_GENDER_REFRESH_SKIP_HEADER_SQL)
