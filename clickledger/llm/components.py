@@ -1,0 +1,46 @@
+"""Connected components of a table of links, by alternating star contraction.
+
+Each round links every node to the smallest node it knows of. Only minima are aggregated, so
+a node with very many links is combined before the shuffle. Rounds end when the links are
+stars around their smallest node; their number grows with the logarithm of the graph.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickledger.session import checkpoint_root
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every larger neighbour of a node is linked to the smallest node around it."""
+    both = links.union(links.select("b", "a")).toDF("u", "v")
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return both.join(least, "u").where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every smaller neighbour of a node, and the node itself, are linked to the smallest of them."""
+    down = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v")
+    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    moved = down.join(least, "u").where("v > m").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select(F.col("u").alias("a"), F.col("m").alias("b")))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """`node` and `component` (its smallest reachable node) for every node that has a link.
+
+    `links` has two columns of integers; their order and repeated links don't matter.
+    """
+    checkpoint_root(links.sparkSession)
+    links = links.toDF("a", "b").where("a <> b").distinct().checkpoint()
+    state = None
+    while True:
+        links = _small_star(_large_star(links)).distinct().checkpoint()
+        found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if found == state:
+            break
+        state = found
+    roots = links.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return links.toDF("node", "component").union(roots)
