@@ -1,11 +1,12 @@
 """Language-model scores of whole texts from a probabilistic suffix tree over bytes.
 
-The model predicts each byte of a text from the bytes before it, with contexts of up to five
+The model predicts each byte of a text from the bytes before it, with contexts of up to six
 bytes. Counts come from all training texts. A context is retained when its next-byte
 distribution diverges enough from that of its longest proper suffix; each distribution is
 smoothed with the one below it, down to equal chances for all bytes. A text is scored with the
 longest retained suffix at every place. Texts are lower-cased (A-Z), words are joined by one
-space, and an end symbol closes every text.
+space, and an end symbol closes every text. Frequent words are symbols of their own as well: a
+word's chance is made up of what the tree says of its bytes (four fifths) and its share of all words.
 
 Beside it stands a plain word model with add-one smoothing. Few words make up most tokens:
 those with at least one in 50,000 training tokens, so at most 50,000 words, are sent to all
@@ -29,22 +30,27 @@ from clickledger.llm.arrays import LOWER, flat, pieces, slice_hashes, word_bound
 from clickledger.session import checkpoint_root
 from clickledger.sources.tables import read_table
 
-DEPTH = 5
+DEPTH = 6
 #: A word or a context with its next byte must make up one in so many to be sent to all tasks.
 LARGEST = 50_000
-LARGEST_TREE = 200_000
+LARGEST_TREE = 3_000_000
 #: Least gain in nats over all of a context's occurrences for it to be retained.
-LEAST_GAIN = 20.0
+LEAST_GAIN = 3.0
 #: Strength of the shorter context's distribution in a longer one's, in observations.
-SMOOTHING = 2.0
+SMOOTHING = 1.0
 
 #: The word hash that stands for the end of a text.
 END_WORD = np.uint64(0)
 _WORD, _GRAM = 0, 1
+LN10 = float(np.log(10))
+#: Weight of whole words beside the tree.
+WHOLE = 0.2
 
 
-def symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts as one byte array, and the place of each text's first symbol with the total at the end.
+def symbols(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts as one byte array, the place of each text with the total at the end, and the place of each word.
 
     Zeros stand before a text (as many as the deepest context needs) and, once, for its end.
     """
@@ -63,7 +69,7 @@ def symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.n
     last = np.zeros(len(starts), bool)
     last[firsts[1:][np.diff(firsts) > 0] - 1] = True
     laid[(to + chars)[~last]] = 0x20
-    return laid, places
+    return laid, places, to
 
 
 def grams(laid: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -77,8 +83,8 @@ def grams(laid: np.ndarray, places: np.ndarray) -> np.ndarray:
     return packed[real]
 
 
-def read_words(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with the index of each text's first word, and the symbols with each text's place."""
+def read_words(piece: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Word hashes, the index of each text's first word, and the symbols with the places of texts and words."""
     data, offsets = flat(piece["text"])
     data = LOWER[data]
     starts, ends, firsts = word_bounds(data, offsets)
@@ -106,7 +112,7 @@ def count_corpus(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for piece in pieces(batch):
-                words, firsts, laid, places = read_words(piece)
+                words, firsts, laid, places, _ = read_words(piece)
                 keys, counts = np.unique(words, return_counts=True)
                 ends = np.array([END_WORD]), np.array([len(firsts) - 1])
                 held[_WORD] += [(keys, counts), ends]
@@ -225,14 +231,19 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     known = np.append(keys[order], nothing)
     logs = np.append(np.log10(frequent["n"].to_numpy()[order] + 1.0), 0.0)
     per_token = float(np.log10(total + distinct + 1.0))
-    end = np.log10((frequent["n"].to_numpy()[keys == END_WORD].sum() if len(keys) else 0) + 1.0)
+    n_ends = int(frequent["n"].to_numpy()[keys == END_WORD].sum())
+    end = float(np.log10(n_ends + 1.0))
+    n_words = total - n_ends
+    # log10 of the number of words, and of the chances that a text ends or goes on behind one.
+    word_total = float(np.log10(n_words + distinct + 1.0))
+    closing, going = float(np.log10((n_ends + 1) / (total + 2))), float(np.log10((n_words + 1) / (total + 2)))
     shared = docs.sparkSession.sparkContext.broadcast((known, logs, fit_tree(counts)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs, tree = shared.value
         for batch in batches:
             for piece in pieces(batch):
-                hashes, firsts, laid, places = read_words(piece)
+                hashes, firsts, laid, places, to = read_words(piece)
                 at, found = _look_up(known, hashes)
                 sums = np.concatenate([[0.0], np.cumsum(np.where(found, logs[at], 0.0))])
                 seen = np.concatenate([[0], np.cumsum(found)])
@@ -243,9 +254,21 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 keys, where = np.unique(grams(laid, places), return_inverse=True)
                 bits = np.concatenate([[0.0], np.cumsum(np.log10(tree.chances(keys))[where])])
                 steps = places - DEPTH * np.arange(len(places))
+                # What each word and the space or end behind it add, as the tree and as word shares see them.
+                texts = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+                begin = to - DEPTH * (texts + 1)
+                last = np.zeros(len(to), bool)
+                last[firsts[1:][np.diff(firsts) > 0] - 1] = True
+                until = np.where(last, steps[texts + 1], np.append(begin[1:], 0)[: len(to)])
+                spelled = bits[until] - bits[begin]
+                whole = np.where(found, logs[at] - word_total + np.where(last, closing, going), -np.inf)
+                mean = np.logaddexp(spelled * LN10 + np.log(1 - WHOLE), whole * LN10 + np.log(WHOLE)) / LN10
+                gained = np.concatenate([[0.0], np.cumsum(mean)])
+                empty = np.diff(firsts) == 0
+                score = np.diff(gained[firsts]) + np.where(empty, np.diff(bits[steps]), 0.0)
                 columns = [
                     pa.array(np.diff(firsts) + 1), pa.array(np.diff(seen[firsts])), pa.array(np.diff(sums[firsts]) + end),
-                    pa.array(np.diff(bits[steps])), lists,
+                    pa.array(score), lists,
                 ]
                 names = ["doc_id", "n_tokens", "n_frequent", "frequent", "score", "rare"]
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], *columns], names=names)
