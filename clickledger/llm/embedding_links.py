@@ -143,9 +143,12 @@ def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other"))
     dealt = dealt.withColumn("side", F.signum(F.col("block") - F.col("other")).cast("int"))
-    found = dealt.select("label", "dim", "x", "y", "side", "vec_id", "copies", "vector").groupBy(
-        "label", "dim", "x", "y"
-    ).applyInArrow(lambda group: compare_blocks(group, similarity), "a long, b long, n long").checkpoint()
+    task = ["label", "dim", "x", "y"]
+    # Dealt by block pair, else the join above would leave a label's blocks in one task.
+    dealt = dealt.select(*task, "side", "vec_id", "copies", "vector").repartition(*task)
+    found = dealt.groupBy(*task).applyInArrow(
+        lambda group: compare_blocks(group, similarity), "a long, b long, n long"
+    ).checkpoint()
     counts = found.where("b IS NULL").groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("b IS NOT NULL").select("a", "b")).toDF("rep", "component")
     reps = distinct.select("k1", "k2", F.col("vec_id").alias("rep"), "copies")

@@ -154,6 +154,8 @@ def link_families(texts: DataFrame) -> DataFrame:
         links = linked_forest(sets, ids) if len(ids) > 1 else []
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
+    # Dealt by block pair, else the join above would leave a family's blocks in one task.
+    rows = rows.repartition("family", "x", "y")
     return rows.groupBy("family", "x", "y").applyInArrow(linked, "a long, b long")
 
 
