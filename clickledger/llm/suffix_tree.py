@@ -1,6 +1,6 @@
 """Language-model scores of whole texts from a probabilistic suffix tree over bytes.
 
-The model predicts each byte of a text from the bytes before it, with contexts of up to six
+The model predicts each byte of a text from the bytes before it, with contexts of up to five
 bytes. Counts come from all training texts. A context is retained when its next-byte
 distribution diverges enough from that of its longest proper suffix; each distribution is
 smoothed with the one below it, down to equal chances for all bytes. A text is scored with the
@@ -27,13 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import LOWER, flat, pieces, slice_hashes, word_bounds
-from clickledger.session import checkpoint_root
+from clickledger.llm.storage import written
 from clickledger.sources.tables import read_table
 
-DEPTH = 6
+DEPTH = 5
 #: A word or a context with its next byte must make up one in so many to be sent to all tasks.
 LARGEST = 50_000
-LARGEST_TREE = 3_000_000
+LARGEST_TREE = 2_000_000
 #: Least gain in nats over all of a context's occurrences for it to be retained.
 LEAST_GAIN = 3.0
 #: Strength of the shorter context's distribution in a longer one's, in observations.
@@ -143,12 +143,14 @@ class SuffixTree:
     def chances(self, keys: np.ndarray) -> np.ndarray:
         """Probability of the lowest byte of each packed gram given the bytes above it."""
         found = np.full(len(keys), 1 / 256)
+        left = np.arange(len(keys))
         for depth in range(DEPTH + 1):
-            own = keys & np.uint64((1 << 8 * (depth + 1)) - 1)
+            own = keys[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
             at, known = _look_up(self.contexts[depth], own >> np.uint64(8))
+            # Where a context isn't retained, no longer one is.
+            left, own, at = left[known], own[known], at[known]
             place, seen = _look_up(self.nexts[depth], own)
-            share = np.where(seen, self.shares[depth][place], 0.0)
-            found = np.where(known, share + self.rest[depth][at] * found, found)
+            found[left] = np.where(seen, self.shares[depth][place], 0.0) + self.rest[depth][at] * found[left]
         return found
 
 
@@ -195,7 +197,8 @@ def fit_tree(counts: DataFrame) -> SuffixTree:
     found = counts.where(F.col("kind") == _GRAM)
     depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
     cut = F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)")
-    by_depth = found.select("key", "n", depth).groupBy("depth", cut.alias("key")).agg(F.sum("n").alias("n")).checkpoint()
+    by_depth = found.select("key", "n", depth).groupBy("depth", cut.alias("key")).agg(F.sum("n").alias("n"))
+    by_depth = written(by_depth, "gram-counts")
     total = by_depth.where("depth = 0").agg(F.sum("n")).first()[0] or 0
 
     def sorted_counts(table: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -220,8 +223,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Rows that share a doc_id are scored one by one.
     """
-    checkpoint_root(docs.sparkSession)
-    counts = count_corpus(training).checkpoint()
+    counts = written(count_corpus(training), "corpus-counts")
     words = counts.where(F.col("kind") == _WORD).select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.where((F.col("n") * LARGEST >= total) | (F.col("key") == 0)).toArrow()
@@ -277,7 +279,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     scores = rows.mapInArrow(
         scored, f"doc_id {kind}, n_tokens long, n_frequent long, frequent double, score double, rare array<long>"
-    ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    )
+    scores = written(scores.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = scores.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("logs")
     )
