@@ -35,7 +35,7 @@ def running_max_before(
     before = Window.orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select(blk, F.max("__block_max").over(before).alias("__prefix_max"))
     return (
-        local.join(F.broadcast(prefix), blk, "left")
+        local.join(prefix, blk, "left")
         .withColumn(out, F.greatest(F.col("__local_max"), F.col("__prefix_max")))
         .drop(blk, "__local_max", "__prefix_max")
     )

@@ -4,75 +4,27 @@
 of a group to one task. When one group holds a third of a 100 TB table that
 task never finishes. This operator spreads the work instead:
 
-1. Range-partition the rows on ``(group, order)`` with an explicit partition
-   count, so a hot group is cut into many contiguous slices and every
-   partition holds a contiguous run of the global order; sort inside each.
-2. In each partition, count rows per group run (a vectorised running counter
-   over Arrow batches). This gives the local rank.
-3. From the same partitioning, compute per partition its first group, its last
-   group and how many rows of the last group it holds. That table has one row
-   per partition, so its size is bounded by the partition count.
-4. A group can continue from earlier partitions only as the first group of a
-   partition, and then the partition just before ends in the same group. The
-   offset is the running total of that group's rows over the partitions that
-   end in it (a window over the one-row-per-partition table), read at the
-   partition just before. The offset table is broadcast (bounded by the
-   partition count) and added to the local rank.
-
-One full shuffle (the range exchange) plus small aggregates, no skewed task,
-and no pairwise or cross join.
+1. Range-partition the rows on ``(group, order)``, so a hot group is cut into
+   contiguous slices, and write them down with their slice number. Range
+   boundaries are sampled; reading them back keeps them the same for all steps.
+2. Number the rows within each (slice, group).
+3. Count the rows of each (slice, group). A running total over a group's slices
+   gives the number of rows before each slice, which is added.
+
+Everything runs on JVM expressions. The table of counts has a row per group and
+slice, and only groups that span several slices need it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_PID = "__pid"
-_LRANK = "__lrank"
-
 
-def _local_ranks(group_cols: list[str]):
-    """Per-partition running count of rows per consecutive group run."""
+from clickledger.session import checkpoint_root
 
-    def rank(batches):
-        prev_key: tuple | None = None
-        prev_count = 0
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                yield pdf.assign(**{_LRANK: pd.Series([], dtype="int64")})
-                continue
-            change = np.zeros(n, dtype=bool)
-            for c in group_cols:
-                v = pdf[c]
-                prev = v.shift(1)
-                same = (v == prev) | (v.isna() & prev.isna())
-                change |= ~same.to_numpy(dtype=bool)
-            first_key = tuple(pdf[c].iloc[0] for c in group_cols)
-            if prev_key is None:
-                change[0] = True
-            else:
-                change[0] = not all(
-                    (pd.isna(a) and pd.isna(b)) or (not pd.isna(a) and not pd.isna(b) and a == b)
-                    for a, b in zip(first_key, prev_key)
-                )
-            idx = np.arange(n)
-            run_start = np.maximum.accumulate(np.where(change, idx, 0))
-            lrank = idx - run_start + 1
-            if not change[0]:
-                first_run = np.cumsum(change) == 0
-                lrank[first_run] += prev_count
-            prev_key = tuple(pdf[c].iloc[n - 1] for c in group_cols)
-            prev_count = int(lrank[-1])
-            yield pdf.assign(**{_LRANK: lrank.astype("int64")})
-
-    return rank
+_SLICE = "__slice"
 
 
 def _null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
@@ -100,53 +52,18 @@ def number_rows(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = [F.col(g).asc_nulls_last() for g in group] + list(order)
 
-    ranged = (
-        df.repartitionByRange(n, *sort_exprs)
-        .sortWithinPartitions(*sort_exprs)
-        .withColumn(_PID, F.spark_partition_id())
-    )
-
-    # Per partition: first group, last group, and rows of the last group.
-    per_group = ranged.groupBy(_PID, *group).agg(F.count(F.lit(1)).alias("__rows"))
-    gkey = F.struct(*[x for g in group for x in (F.col(g).isNull(), F.col(g))])
-    bounds = per_group.groupBy(_PID).agg(
-        F.min(F.struct(gkey.alias("k"), *[F.col(g).alias(f"f_{g}") for g in group])).alias("first"),
-        F.max(F.struct(gkey.alias("k"), F.col("__rows"), *[F.col(g).alias(f"l_{g}") for g in group])).alias("last"),
-    )
-    heads = bounds.select(
-        F.col(_PID).alias("__p"), *[F.col(f"first.f_{g}").alias(f"__h_{g}") for g in group]
-    )
-    tails = bounds.select(
-        F.col(_PID).alias("__q"),
-        F.col("last.__rows").alias("__tail_rows"),
-        *[F.col(f"last.l_{g}").alias(f"__t_{g}") for g in group],
-    )
-    # A group's rows are contiguous in the global order, so the partitions ending
-    # in a group form one run; the running row total along that run, taken at
-    # the non-empty partition just before ``p``, is the offset of ``p``'s first group.
-    # Empty partitions have no row here, so each partition is linked to the next
-    # non-empty one; the table has one row per partition, so one ordered pass is cheap.
-    run = Window.partitionBy(*[f"__t_{g}" for g in group]).orderBy("__q")
-    totals = tails.withColumn("__offset", F.sum("__tail_rows").over(run)).withColumn(
-        "__next", F.lead("__q").over(Window.orderBy("__q"))
-    )
-    # Both sides hold one row per partition, a size bounded by ``n``.
-    offsets = heads.join(
-        F.broadcast(totals),
-        (F.col("__next") == F.col("__p"))
-        & _null_safe_equal([F.col(f"__h_{g}") for g in group], [F.col(f"__t_{g}") for g in group]),
-        "inner",
-    ).select("__p", *[f"__h_{g}" for g in group], "__offset")
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(n, *sort_exprs).withColumn(_SLICE, F.spark_partition_id()).checkpoint()
+    ranked = ranged.withColumn(seq_col, F.row_number().over(Window.partitionBy(_SLICE, *group).orderBy(*order)))
 
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField(_LRANK, T.LongType())])
-    ranked = ranged.mapInPandas(_local_ranks(group), out_schema)
-    joined = ranked.join(
-        F.broadcast(offsets),
-        (F.col(_PID) == F.col("__p"))
-        & _null_safe_equal([F.col(g) for g in group], [F.col(f"__h_{g}") for g in group]),
-        "left",
+    counts = ranged.groupBy(_SLICE, *group).agg(F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.sum("__rows").over(earlier)).where("__offset IS NOT NULL").select(
+        F.col(_SLICE).alias("__s"), *[F.col(g).alias(f"__g_{g}") for g in group], "__offset"
     )
+    same_group = _null_safe_equal([F.col(g) for g in group], [F.col(f"__g_{g}") for g in group])
+    joined = ranked.join(offsets, (F.col(_SLICE) == F.col("__s")) & same_group, "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
-        (F.col(_LRANK) + F.coalesce(F.col("__offset"), F.lit(0))).cast("int").alias(seq_col),
+        (F.col(seq_col) + F.coalesce(F.col("__offset"), F.lit(0))).cast("int").alias(seq_col),
     )

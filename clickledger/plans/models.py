@@ -159,7 +159,7 @@ def conversion_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame
     rates = _user_rate(train, "label")
     overall = _mean(train, "label")
     # A training session's own outcome is taken out of its user's rate.
-    train_loo = train.join(rates, "userid", "left").join(
+    train_loo = train.join(
         train.where(F.col("userid").isNotNull()).groupBy("userid").agg(
             F.sum("label").alias("__pos"), F.count(F.lit(1)).alias("__n")
         ),

@@ -119,9 +119,6 @@ class DayLog:
         if not wh.exists(table):
             wh.create_table(table, "day DATE")
 
-    def last_finished(self) -> dt.date | None:
-        return self.wh.read(self.table).agg(F.max("day")).first()[0]
-
     def record(self, days: list[dt.date]) -> None:
         spark = self.wh.spark
         start, end = days[0].isoformat(), days[-1].isoformat()
@@ -130,9 +127,17 @@ class DayLog:
         )
         self.wh.insert(rows, self.table)
 
-    def pending(self, first_day: str, last_day: str) -> list[dt.date]:
-        last = self.last_finished()
-        return [d for d in _days(first_day, last_day) if last is None or d > last]
+    def pending(self, first_day: str, last_day: str, again: bool = False) -> list[dt.date]:
+        """Days of the range that are not recorded as finished; all of them with ``again``.
+
+        The recorded days that reach the driver are bounded by the range.
+        """
+        days = _days(first_day, last_day)
+        if again:
+            return days
+        in_range = F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+        finished = {r.day for r in self.wh.read(self.table).where(in_range).distinct().collect()}
+        return [d for d in days if d not in finished]
 
 
 def run_by_days(days: list[dt.date], chunk_days: int, apply, log: DayLog, stop_after: int | None = None) -> None:
@@ -142,10 +147,14 @@ def run_by_days(days: list[dt.date], chunk_days: int, apply, log: DayLog, stop_a
     days one by one; ``chunk_days`` trades job count against job size.
     ``stop_after`` ends early after that many chunks (to model a stopped run).
     """
-    for n, i in enumerate(range(0, len(days), chunk_days)):
-        if stop_after is not None and n >= stop_after:
-            return
-        chunk = days[i : i + chunk_days]
+    chunks: list[list[dt.date]] = []
+    for day in days:
+        # A chunk has no gaps, so that no day outside ``days`` is applied or logged.
+        if chunks and len(chunks[-1]) < chunk_days and day - chunks[-1][-1] == dt.timedelta(days=1):
+            chunks[-1].append(day)
+        else:
+            chunks.append([day])
+    for chunk in chunks[:stop_after]:
         apply(chunk[0], chunk[-1])
         log.record(chunk)
 
@@ -158,11 +167,13 @@ def nps_summary_history_of(
     table: str = "nps_summary_history",
     chunk_days: int = 366,
     stop_after: int | None = None,
+    again: bool = False,
 ) -> DataFrame:
-    """Build the day-by-day NPS history, resuming after the last finished day.
+    """Build the day-by-day NPS history for the days that are not finished yet.
 
     Each chunk's days replace any earlier rows for the same days; days without
-    responses add nothing. Rerunning or resuming gives the same table.
+    responses add nothing. With ``again`` finished days are computed anew, which
+    brings in responses that arrived after their day was done.
     """
     log = DayLog(wh, f"{table}__days")
     if not wh.exists(table):
@@ -177,7 +188,7 @@ def nps_summary_history_of(
         kept = wh.current(table).where(~F.col("ymd").between(lo, hi))
         wh.publish(kept.unionByName(fresh), table, allow_empty=True)
 
-    run_by_days(log.pending(first_day, last_day), chunk_days, apply, log, stop_after)
+    run_by_days(log.pending(first_day, last_day, again), chunk_days, apply, log, stop_after)
     return wh.read(table)
 
 

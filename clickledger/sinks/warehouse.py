@@ -17,6 +17,7 @@ table for the instant between the two renames; they never see partial data.
 
 from __future__ import annotations
 
+import time
 import uuid
 from urllib.parse import unquote
 from collections.abc import Iterable
@@ -157,7 +158,8 @@ class Warehouse:
         self.recover(table)
         backup = None
         if self.exists(table):
-            backup = f"{table}__backup_{uuid.uuid4().hex[:12]}"
+            # The time leads, so that names sort by age.
+            backup = f"{table}__backup_{time.time_ns():020d}_{uuid.uuid4().hex[:6]}"
             self.rename(table, backup)
         try:
             self.rename(staging, table)
@@ -238,12 +240,12 @@ def replace_partitions_of(wh: "Warehouse", df: DataFrame, table: str) -> None:
     try:
         names = ", ".join(_quote(c) for c in wh.read(table).columns)
         conf.set(key, "dynamic")
-        # Cluster by the partition columns so each partition gets one file per write.
+        # Gather each partition's rows in few files, and split a large partition over several tasks.
         parts = [c.name for c in wh.spark.catalog.listColumns(wh.qualified(table)) if c.isPartition]
-        cluster = f" DISTRIBUTE BY {', '.join(_quote(p) for p in parts)}" if parts else ""
+        hint = f"/*+ REBALANCE({', '.join(_quote(p) for p in parts)}) */ " if parts else ""
         wh.spark.sql(
             f"INSERT OVERWRITE TABLE {wh.qualified(table)} "
-            f"SELECT {names} FROM {wh.qualified(staging)}{cluster}"
+            f"SELECT {hint}{names} FROM {wh.qualified(staging)}"
         )
     finally:
         conf.set(key, previous)

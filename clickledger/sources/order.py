@@ -2,7 +2,7 @@
 
 Files are taken in path order and rows in file order. Each row's position is
 its index in its file plus the row count of all earlier files; the per-file
-counts form a table with one row per file, which is broadcast.
+counts form a table with one row per file, which Spark broadcasts while it is small.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def read_with_position(spark: SparkSession, base_dir: str, name: str, position:
     earlier = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_file.select("__file", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
     return (
-        located.join(F.broadcast(starts), "__file")
+        located.join(starts, "__file")
         .withColumn(position, (F.col("__start") + F.col("__row")).cast("long"))
         .drop("__file", "__row", "__start")
     )

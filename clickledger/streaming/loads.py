@@ -13,16 +13,27 @@ from pyspark.sql import functions as F
 
 from clickledger.functions import nps_score
 from clickledger.functions.nps import DETRACTOR_MAX_SCORE, PROMOTER_MIN_SCORE
-from clickledger.plans.forecast import incoming_forecasts, merge_forecasts
-from clickledger.plans.replication import latest_versions
+from clickledger.operators import keep_latest
+from clickledger.plans.forecast import FORECAST_COLUMNS, forecast_order, incoming_forecasts
+from clickledger.plans.replication import STREAMED, latest_streamed
 from clickledger.sinks import Warehouse
 from clickledger.sinks.warehouse import BUCKET, merge_touched_buckets, replace_partitions_of
 from clickledger.sources.lines import bad_lines, parse_lines, split_file_text
 from clickledger.sources.tables import stream_table
-from clickledger.streaming.runner import BatchLedger, once_per_batch, run_available
+from clickledger.streaming.runner import persisted, run_available
 from clickledger.streaming.sessions import _workspace
 
 
+def _mark_stored_rows(wh: Warehouse, table: str) -> None:
+    """Give a target that no stream has written to yet the column that tells streamed rows apart."""
+    current = wh.current(table)
+    if STREAMED not in current.columns:
+        layout = [BUCKET] if BUCKET in current.columns else None
+        columns = [c for c in current.columns if c != BUCKET]
+        marked = current.select(*columns, F.lit(0).alias(STREAMED), *(layout or []))
+        wh.publish(marked, table, allow_empty=True, partition_by=layout)
+
+
 def stream_nps_upsert_into(
     spark: SparkSession, base_dir: str, wh: Warehouse, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None, buckets: int = 16,
@@ -30,19 +41,20 @@ def stream_nps_upsert_into(
     """Upsert streamed survey responses into ``table`` batch by batch.
 
     Every batch keeps the newest version per id over the stored and arriving
-    rows (ties to an arriving row, then the greater score, NULL first), so
-    the final table does not depend on batch boundaries. The table is kept in
+    rows (ties to a streamed row, then the greater score, NULL first). The target
+    remembers which rows were streamed, so the final table does not depend on
+    batch boundaries, and a replayed batch or a new checkpoint changes nothing. The table is kept in
     ``buckets`` hash buckets of id and a batch rewrites only the buckets its
     ids fall in; size ``buckets`` so one bucket holds about a gigabyte.
     """
     source = stream_table(spark, base_dir, "nps", max_files_per_trigger)
-    ledger = BatchLedger(wh, f"{table}__batches")
+    _mark_stored_rows(wh, table)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        merge_touched_buckets(wh, table, batch, "id", buckets, latest_versions)
+        merge_touched_buckets(wh, table, batch.withColumn(STREAMED, F.lit(1)), "id", buckets, latest_streamed)
 
-    run_available(source.writeStream.foreachBatch(once_per_batch(ledger, apply)), checkpoint)
-    return wh.read(table).drop(BUCKET)
+    run_available(source.writeStream.foreachBatch(persisted(apply)), checkpoint)
+    return wh.read(table).drop(BUCKET, STREAMED)
 
 
 def stream_daily_nps(
@@ -76,9 +88,9 @@ def stream_daily_nps(
         current = wh.current(table).join(months, "month", "left_semi")
         kept = current.join(updates.select("ymd", "id"), ["ymd", "id"], "left_anti")
         touched = kept.select(*columns).unionByName(updates.select(*columns))
-        replace_partitions_of(wh, touched.repartition("month"), table)
+        replace_partitions_of(wh, touched, table)
 
-    run_available(flags.writeStream.outputMode("update").foreachBatch(merge), f"{root}/_checkpoints/{table}")
+    run_available(flags.writeStream.outputMode("update").foreachBatch(persisted(merge)), f"{root}/_checkpoints/{table}")
     per_id = wh.read(table)
     counts = per_id.groupBy("ymd").agg(
         F.count("id").alias("total"),
@@ -92,15 +104,22 @@ def stream_forecast_merge_into(
     spark: SparkSession, base_dir: str, wh: Warehouse, table: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Merge forecast payloads into ``table`` as they arrive (latest per city and date)."""
+    """Merge forecast payloads into ``table`` as they arrive (latest per city and date).
+
+    The target remembers which rows were streamed, so batches can come in any
+    order and more than once.
+    """
     source = stream_table(spark, base_dir, "forecast_payloads", max_files_per_trigger)
-    ledger = BatchLedger(wh, f"{table}__batches")
+    _mark_stored_rows(wh, table)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        merge_forecasts(incoming_forecasts(batch), wh, table)
+        incoming = incoming_forecasts(batch).select(*FORECAST_COLUMNS, F.lit(1).alias(STREAMED))
+        rows = wh.current(table).unionByName(incoming)
+        latest = keep_latest(rows, ["city_id", "date"], forecast_order(F.col(STREAMED)))
+        wh.publish(latest, table, allow_empty=True)
 
-    run_available(source.writeStream.foreachBatch(once_per_batch(ledger, apply)), checkpoint)
-    return wh.read(table)
+    run_available(source.writeStream.foreachBatch(persisted(apply)), checkpoint)
+    return wh.read(table).drop(STREAMED)
 
 
 def stream_name_gender_files(

@@ -1,15 +1,12 @@
-"""Running streams to completion and applying micro-batches exactly once."""
+"""Running streams to completion and handing on their micro-batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickledger.sinks import Warehouse
-
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is checkpointed.
@@ -21,33 +18,14 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-class BatchLedger:
-    """A warehouse table of the micro-batch ids a ``foreachBatch`` sink applied.
-
-    A batch that is replayed after a restart (its id already recorded) is
-    skipped, so an append is not repeated.
-    """
-
-    def __init__(self, wh: Warehouse, table: str):
-        self.wh, self.table = wh, table
-        if not wh.exists(table):
-            wh.create_table(table, "batch_id BIGINT")
-
-    def applied(self, batch_id: int) -> bool:
-        return self.wh.read(self.table).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def record(self, batch_id: int) -> None:
-        spark: SparkSession = self.wh.spark
-        self.wh.insert(spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")), self.table)
-
-
-def once_per_batch(ledger: BatchLedger, apply: Callable[[DataFrame, int], None]):
-    """Wrap ``apply`` for ``foreachBatch`` so each batch id takes effect once."""
+def persisted(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap ``apply`` for ``foreachBatch`` so that a batch it reads several times is computed once."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if ledger.applied(batch_id):
-            return
-        apply(batch, batch_id)
-        ledger.record(batch_id)
+        batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return handle
