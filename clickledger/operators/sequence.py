@@ -11,8 +11,8 @@ task never finishes. This operator spreads the work instead:
 3. Count the rows of each (slice, group). A running total over a group's slices
    gives the number of rows before each slice, which is added.
 
-Everything runs on JVM expressions. The table of counts has a row per group and
-slice, and only groups that span several slices need it.
+Everything runs on JVM expressions. Only the first group of a slice can have rows
+in earlier slices, so the added offsets are at most one per slice.
 """
 
 from __future__ import annotations
@@ -54,7 +54,9 @@ def number_rows(
 
     checkpoint_root(spark)
     ranged = df.repartitionByRange(n, *sort_exprs).withColumn(_SLICE, F.spark_partition_id()).checkpoint()
-    ranked = ranged.withColumn(seq_col, F.row_number().over(Window.partitionBy(_SLICE, *group).orderBy(*order)))
+    # A fixed count keeps adaptive execution from merging a hot group's slices into one task.
+    dealt = ranged.repartition(n, _SLICE, *group)
+    ranked = dealt.withColumn(seq_col, F.row_number().over(Window.partitionBy(_SLICE, *group).orderBy(*order)))
 
     counts = ranged.groupBy(_SLICE, *group).agg(F.count(F.lit(1)).alias("__rows"))
     earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -62,7 +64,8 @@ def number_rows(
         F.col(_SLICE).alias("__s"), *[F.col(g).alias(f"__g_{g}") for g in group], "__offset"
     )
     same_group = _null_safe_equal([F.col(g) for g in group], [F.col(f"__g_{g}") for g in group])
-    joined = ranked.join(offsets, (F.col(_SLICE) == F.col("__s")) & same_group, "left")
+    # Only a slice's first group goes on from earlier slices, so there are at most n offsets.
+    joined = ranked.join(F.broadcast(offsets), (F.col(_SLICE) == F.col("__s")) & same_group, "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         (F.col(seq_col) + F.coalesce(F.col("__offset"), F.lit(0))).cast("int").alias(seq_col),
