@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions import epoch_local_date
 from clickledger.functions.ordering import desc_key
 from clickledger.operators import keep_latest
 from clickledger.plans.common import as_timestamp, tables
@@ -217,3 +218,45 @@ UNION ALL SELECT 'element_field_null', count(*) FILTER (WHERE d.temp IS NOT NULL
     AND (d.temp.day IS NULL OR d.temp.min IS NULL OR d.temp.max IS NULL)) FROM e
 UNION ALL SELECT 'element_min_above_max', count(*) FILTER (WHERE d.temp.min > d.temp.max) FROM e
 """
+
+
+def forecast_errors(payloads: DataFrame) -> DataFrame:
+    """How far temperature forecasts lay from the reading of their day, per city and days ahead.
+
+    A payload's first element is the reading of its day, all later ones are forecasts. A day
+    read more than once takes the newest reading.
+    """
+    days = flatten_days(payloads.dropDuplicates(["payload_id"]), skip_first=False)
+    starts = payloads.select("payload_id", epoch_local_date(F.get("daily", F.lit(0))["dt"], "timezone").alias("fetch_date")).distinct()
+    days = days.where("date IS NOT NULL AND temp IS NOT NULL")
+    readings = keep_latest(
+        days.where("pos = 0").select("city_id", "date", "fetched_at", "payload_id", F.col("temp").alias("reading")),
+        ["city_id", "date"], [F.col("fetched_at").alias("f"), F.col("payload_id").alias("p")],
+    ).select("city_id", "date", "reading")
+    compared = days.where("pos > 0").join(starts, "payload_id").join(readings, ["city_id", "date"])
+    ahead = F.date_diff("date", "fetch_date").alias("days_ahead")
+    return compared.where("fetch_date IS NOT NULL").groupBy("city_id", ahead).agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.count_if(F.col("temp") > F.col("reading")).alias("too_warm"),
+        F.avg(F.abs(F.col("temp") - F.col("reading"))).alias("mean_abs_error"),
+    )
+
+
+def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of every city's temperature forecasts by number of days ahead."""
+    return forecast_errors(*tables(spark, base_dir, "forecast_payloads"))
+
+
+FORECAST_ACCURACY_SQL = """
+WITH p AS (SELECT * FROM forecast_payloads QUALIFY row_number() OVER (PARTITION BY payload_id) = 1),
+e AS (SELECT *, unnest(daily) AS d, generate_subscripts(daily, 1) AS pos FROM p),
+t AS (SELECT city_id, payload_id, fetched_at, pos, d.temp.day AS temp,
+             CAST(timezone(timezone, to_timestamp(d.dt)) AS DATE) AS date,
+             CAST(timezone(timezone, to_timestamp(daily[1].dt)) AS DATE) AS start FROM e),
+r AS (SELECT * FROM t WHERE pos = 1 AND date IS NOT NULL AND temp IS NOT NULL QUALIFY row_number() OVER (
+        PARTITION BY city_id, date ORDER BY fetched_at DESC, payload_id DESC) = 1)
+SELECT t.city_id, CAST(t.date - t.start AS INTEGER) AS days_ahead, count(*) AS forecasts,
+       count(*) FILTER (WHERE t.temp > r.temp) AS too_warm, avg(abs(t.temp - r.temp)) AS mean_abs_error
+FROM t JOIN r ON t.city_id = r.city_id AND t.date = r.date
+WHERE t.pos > 1 AND t.temp IS NOT NULL AND t.start IS NOT NULL GROUP BY 1, 2
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickledger.functions import month_text, nps_score
 from clickledger.functions.nps import DETRACTOR_MAX_SCORE, PROMOTER_MIN_SCORE
 from clickledger.functions.ordering import desc_key
-from clickledger.operators import keep_latest
+from clickledger.operators import keep_latest, number_rows
 from clickledger.plans.common import as_timestamp, day_range, tables
 from clickledger.sinks import Warehouse
 
@@ -237,36 +237,26 @@ SELECT id, created_at, score FROM (
 """
 
 
-def _named_check(name: str, found: DataFrame) -> DataFrame:
-    return found.select(F.lit(name).alias("check_name"), F.col("found").cast("long").alias("found"))
-
-
 def _validation_of(df: DataFrame, name: str) -> DataFrame:
-    scores = df.agg(
-        F.count(F.when(F.col("score").isNull(), F.lit(1))).alias("score_null"),
-        F.count(F.when((F.col("score") < 0) | (F.col("score") > 10), F.lit(1))).alias("score_out_of_range"),
-    ).select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("score_null").alias("check_name"), F.col("score_null").alias("found")),
-                F.struct(F.lit("score_out_of_range").alias("check_name"), F.col("score_out_of_range").alias("found")),
-            )
-        ).alias("c")
-    ).select(F.col("c.check_name").alias("check_name"), F.col("c.found").cast("long").alias("found"))
-    # One aggregate gives both the row count (sum of copies) and the distinct count.
-    repeated = (
-        df.groupBy("id", "created_at", "score").agg(F.count(F.lit(1)).alias("c"))
-        .agg((F.coalesce(F.sum("c"), F.lit(0)) - F.count(F.lit(1))).alias("found"))
+    """All checks of one table from a single count of its distinct rows."""
+    versions = df.groupBy("id", "created_at", "score").agg(F.count(F.lit(1)).alias("n"))
+    score, copies = F.col("score"), F.col("n")
+    per_id = versions.groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum(copies - 1).alias("repeats"),
+        F.sum(F.when(score.isNull(), copies).otherwise(0)).alias("missing"),
+        F.sum(F.when((score < 0) | (score > 10), copies).otherwise(0)).alias("outside"),
     )
-    versions = (
-        df.select("id", "created_at", "score").distinct()
-        .groupBy("id").agg(F.count(F.lit(1)).alias("v"))
-        .agg(F.count(F.when(F.col("v") > 1, F.lit(1))).alias("found"))
+    found = {
+        "score_null": F.sum("missing"),
+        "score_out_of_range": F.sum("outside"),
+        "repeated_rows": F.sum("repeats"),
+        "ids_with_versions": F.count_if(F.col("versions") > 1),
+    }
+    checks = per_id.agg(*[F.coalesce(count, F.lit(0)).alias(check) for check, count in found.items()])
+    return checks.unpivot([], list(found), "check_name", "found").select(
+        F.lit(name).alias("table_name"), "check_name", "found"
     )
-    checks = scores.unionByName(_named_check("repeated_rows", repeated)).unionByName(
-        _named_check("ids_with_versions", versions)
-    )
-    return checks.select(F.lit(name).alias("table_name"), "check_name", "found")
 
 
 def nps_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -285,3 +275,85 @@ UNION ALL SELECT '{t}', 'ids_with_versions', (SELECT count(*) FROM (
 """
     for t in ("nps", "nps_loaded")
 )
+
+
+def copy_differences(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Responses whose current version differs between a source and its copy.
+
+    Both tables are reduced to their current version per id in one aggregate, so the
+    comparison needs a single shuffle and no join.
+    """
+    version = F.struct("created_at", F.col("score").isNull().alias("unknown"), "score")
+    rows = source.select("id", version.alias("source")).unionByName(
+        copy.select("id", version.alias("copy")), allowMissingColumns=True
+    )
+    both = rows.groupBy("id").agg(F.max("source").alias("source"), F.max("copy").alias("copy"))
+    status = (
+        F.when(F.col("copy").isNull(), "missing")
+        .when(F.col("source").isNull(), "extra")
+        .when(F.col("source.created_at") > F.col("copy.created_at"), "outdated")
+        .when(F.col("source.created_at") < F.col("copy.created_at"), "ahead")
+        .when(~F.col("source.score").eqNullSafe(F.col("copy.score")), "score_differs")
+    )
+    return both.withColumn("status", status).where("status IS NOT NULL").select(
+        "id", "status",
+        F.col("source.created_at").alias("source_created_at"), F.col("source.score").alias("source_score"),
+        F.col("copy.created_at").alias("copy_created_at"), F.col("copy.score").alias("copy_score"),
+    )
+
+
+def nps_copy_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survey responses that are missing, outdated or unknown in the warehouse copy."""
+    found = copy_differences(*tables(spark, base_dir, "nps", "nps_loaded"))
+    times = {c: as_timestamp(c) for c in ("source_created_at", "copy_created_at")}
+    return found.select(*[times.get(c, c) for c in found.columns])
+
+
+NPS_COPY_AUDIT_SQL = """
+WITH s AS (SELECT * FROM nps QUALIFY row_number() OVER (
+  PARTITION BY id ORDER BY created_at DESC, score DESC NULLS FIRST) = 1),
+c AS (SELECT * FROM nps_loaded QUALIFY row_number() OVER (
+  PARTITION BY id ORDER BY created_at DESC, score DESC NULLS FIRST) = 1)
+SELECT coalesce(s.id, c.id) AS id,
+       CASE WHEN c.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra'
+            WHEN s.created_at > c.created_at THEN 'outdated' WHEN s.created_at < c.created_at THEN 'ahead'
+            ELSE 'score_differs' END AS status,
+       s.created_at AS source_created_at, s.score AS source_score,
+       c.created_at AS copy_created_at, c.score AS copy_score
+FROM s FULL JOIN c ON s.id = c.id
+WHERE s.id IS NULL OR c.id IS NULL OR s.created_at <> c.created_at OR s.score IS DISTINCT FROM c.score
+"""
+
+
+def version_history(nps: DataFrame) -> DataFrame:
+    """Every version of each response with its period of validity.
+
+    A version ends where the one numbered next begins. They are matched by id and number,
+    so that a response with very many versions is spread over all tasks.
+    """
+    newest = F.max(F.struct(F.col("score").isNull().alias("unknown"), "score")).alias("at")
+    versions = nps.groupBy("id", "created_at").agg(newest).select(
+        "id", F.col("at.score").alias("score"), F.col("created_at").alias("valid_from")
+    )
+    numbered = number_rows(versions, ["id"], [F.col("valid_from").asc()], "version")
+    following = numbered.select("id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return numbered.join(following, ["id", "version"], "left").select(
+        "id", "version", "score", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )
+
+
+def nps_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of all survey responses, to look up the score known at any past time."""
+    history = version_history(*tables(spark, base_dir, "nps"))
+    return history.select(
+        "id", "version", "score", as_timestamp("valid_from"), as_timestamp("valid_to"), "is_current"
+    )
+
+
+NPS_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT * FROM nps QUALIFY row_number() OVER (
+  PARTITION BY id, created_at ORDER BY score DESC NULLS FIRST) = 1)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, score, created_at AS valid_from,
+       lead(created_at) OVER w AS valid_to, lead(created_at) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY id ORDER BY created_at)
+"""

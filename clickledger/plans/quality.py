@@ -138,32 +138,26 @@ DQ_FRESHNESS_SQL = " UNION ALL ".join(
 
 
 def profile_of(df: DataFrame, name: str) -> DataFrame:
-    """Row, non-NULL and distinct counts of every non-nested top-level column."""
-    cols = [
-        f.name for f in df.schema.fields
-        if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
-    ]
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"__nn{i}"), F.count_distinct(c).alias(f"__d{i}")]
-    one = df.agg(*aggs)
-    per_column = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"__nn{i}").alias("non_null"),
-                         F.col(f"__d{i}").alias("distinct_values"))
-                for i, c in enumerate(cols)
-            ]
+    """Row, non-NULL and distinct counts of every non-nested top-level column.
+
+    Each column is counted by value on its own, so its scan reads nothing else and
+    no row is repeated per column.
+    """
+
+    def profile(column: str) -> DataFrame:
+        values = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        counts = values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+            F.count("value").alias("distinct_values"),
         )
-    )
-    return one.select(F.col("__rows").alias("row_count"), per_column.alias("p")).select(
-        F.lit(name).alias("table_name"),
-        F.col("p.column_name").alias("column_name"),
-        "row_count",
-        F.col("p.non_null").alias("non_null"),
-        F.col("p.distinct_values").alias("distinct_values"),
-        (F.col("row_count") == 0).alias("empty"),
-    )
+        return counts.select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*",
+            (F.col("row_count") == 0).alias("empty"),
+        )
+
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    return _union([profile(f.name) for f in df.schema.fields if not isinstance(f.dataType, nested)])
 
 
 def table_profile(spark: SparkSession, base_dir: str, names: Sequence[str] = tuple(DOMAIN_TABLES)) -> DataFrame:
@@ -187,24 +181,31 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t) for t in DOMAIN_TABLES)
 
 
 def session_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Broken links between the three session tables, one count per check."""
+    """Broken links between the three session tables, one count per check.
+
+    The tables are stacked and reduced to one row per ``sessionid``, which answers
+    all checks: each table is read once and only partial aggregates are shuffled.
+    """
     usc, st, stx = tables(spark, base_dir, "user_session_channel", "session_timestamp", "session_transaction")
-    usc_ids = usc.select("sessionid").distinct()
-    st_ids = st.select("sessionid").distinct()
-
-    def check(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("found")).select(F.lit(name).alias("check_name"), "found")
-
-    many_users = usc.groupBy("sessionid").agg(F.count_distinct("userid").alias("n")).where(F.col("n") > 1)
-    many_times = st.groupBy("sessionid").agg(F.count_distinct("ts").alias("n")).where(F.col("n") > 1)
-    return _union(
-        [
-            check("session_without_timestamp", usc_ids.join(st_ids, "sessionid", "left_anti")),
-            check("timestamp_without_session", st_ids.join(usc_ids, "sessionid", "left_anti")),
-            check("transaction_without_session", stx.join(usc_ids, "sessionid", "left_anti")),
-            check("session_many_users", many_users),
-            check("session_many_times", many_times),
-        ]
+    stacked = usc.select("sessionid", "userid", F.lit("session").alias("kind")).unionByName(
+        st.select("sessionid", "ts", F.lit("timestamp").alias("kind")), allowMissingColumns=True
+    ).unionByName(stx.select("sessionid", F.lit("transaction").alias("kind")), allowMissingColumns=True)
+    per_id = stacked.groupBy("sessionid").agg(
+        F.max(F.col("kind") == "session").alias("session"),
+        F.max(F.col("kind") == "timestamp").alias("timed"),
+        F.count(F.when(F.col("kind") == "transaction", 1)).alias("transactions"),
+        (F.min("userid") < F.max("userid")).alias("many_users"),
+        (F.min("ts") < F.max("ts")).alias("many_times"),
+    )
+    found = {
+        "session_without_timestamp": F.count_if(F.col("session") & ~F.col("timed")),
+        "timestamp_without_session": F.count_if(F.col("timed") & ~F.col("session")),
+        "transaction_without_session": F.coalesce(F.sum(F.when(~F.col("session"), F.col("transactions"))), F.lit(0)),
+        "session_many_users": F.count_if("many_users"),
+        "session_many_times": F.count_if("many_times"),
+    }
+    return per_id.agg(*[count.alias(name) for name, count in found.items()]).unpivot(
+        [], list(found), "check_name", "found"
     )
 
 

@@ -63,19 +63,13 @@ def stream_daily_nps(
 ) -> DataFrame:
     """Daily NPS maintained as responses stream in, late responses included.
 
-    State is one row per (day, id): whether the response ever scored as a
-    promoter or a detractor that day. The target table holds those rows
-    partitioned by month; each batch rewrites only the months it touches
-    (late rows reach back days, so usually one or two months). The summary is
-    a count over that table.
+    The target table holds one row per (day, id): whether the response ever scored
+    as a promoter or a detractor that day. It is partitioned by month. Each batch
+    is reduced to such rows and merged by maximum into the months it touches, so
+    the stream keeps no state and a replayed batch changes nothing.
     """
     wh, root = _workspace(spark, warehouse, "npsdaily")
     source = stream_table(spark, base_dir, "nps", max_files_per_trigger)
-    flags = source.groupBy(F.to_date("created_at").alias("ymd"), "id").agg(
-        F.max((F.col("score") >= PROMOTER_MIN_SCORE).cast("int")).alias("promo"),
-        F.max((F.col("score") <= DETRACTOR_MAX_SCORE).cast("int")).alias("detr"),
-    )
-    columns = ["ymd", "id", "promo", "detr", "month"]
     if not wh.exists(table):
         wh.spark.sql(
             f"CREATE TABLE {wh.qualified(table)} (ymd DATE, id BIGINT, promo INT, detr INT, month STRING) "
@@ -83,14 +77,19 @@ def stream_daily_nps(
         )
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        updates = batch.withColumn("month", F.date_format("ymd", "yyyy-MM"))
-        months = updates.select("month").distinct()
-        current = wh.current(table).join(months, "month", "left_semi")
-        kept = current.join(updates.select("ymd", "id"), ["ymd", "id"], "left_anti")
-        touched = kept.select(*columns).unionByName(updates.select(*columns))
-        replace_partitions_of(wh, touched, table)
-
-    run_available(flags.writeStream.outputMode("update").foreachBatch(persisted(merge)), f"{root}/_checkpoints/{table}")
+        updates = batch.select(
+            F.to_date("created_at").alias("ymd"), "id",
+            (F.col("score") >= PROMOTER_MIN_SCORE).cast("int").alias("promo"),
+            (F.col("score") <= DETRACTOR_MAX_SCORE).cast("int").alias("detr"),
+            F.date_format("created_at", "yyyy-MM").alias("month"),
+        )
+        stored = wh.current(table).join(updates.select("month").distinct(), "month", "left_semi")
+        merged = stored.unionByName(updates).groupBy("ymd", "id", "month").agg(
+            F.max("promo").alias("promo"), F.max("detr").alias("detr")
+        )
+        replace_partitions_of(wh, merged.select("ymd", "id", "promo", "detr", "month"), table)
+
+    run_available(source.writeStream.foreachBatch(persisted(merge)), f"{root}/_checkpoints/{table}")
     per_id = wh.read(table)
     counts = per_id.groupBy("ymd").agg(
         F.count("id").alias("total"),

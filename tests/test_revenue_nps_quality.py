@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from clickledger.plans import forecast as f
+from clickledger.plans import identity as i
 from clickledger.plans import nps as n
 from clickledger.plans import quality as q
 from clickledger.plans import revenue as r
@@ -28,6 +30,10 @@ CASES = [
     (q.session_orphans, q.SESSION_ORPHANS_SQL),
     (q.late_session_rows, q.LATE_SESSION_ROWS_SQL),
     (q.table_profile, q.TABLE_PROFILE_SQL),
+    (n.nps_copy_audit, n.NPS_COPY_AUDIT_SQL),
+    (n.nps_version_history, n.NPS_VERSION_HISTORY_SQL),
+    (f.forecast_accuracy, f.FORECAST_ACCURACY_SQL),
+    (i.user_identity_groups, i.USER_IDENTITY_GROUPS_SQL),
 ]
 
 
@@ -39,3 +45,20 @@ def test_matches_duckdb_sql(spark, sf_dir, duck, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+def test_people_are_found_through_chains_of_sessions(spark):
+    rows = [(u, f"s{u}") for u in range(1, 9)] + [(u + 1, f"s{u}") for u in range(1, 6)] + [(None, "s8"), (7, "S8")]
+    found = {r.userid: (r.person_id, r.group_users) for r in i.identity_groups(
+        spark.createDataFrame(rows, "userid long, sessionid string")).collect()}
+    assert found == {**{u: (1, 6) for u in range(1, 7)}, 7: (7, 1), 8: (8, 1)}
+
+
+def test_a_copy_of_the_current_versions_has_no_differences(spark, sf_dir):
+    nps = spark.read.parquet(f"{sf_dir}/nps.parquet")
+    assert n.copy_differences(nps, n.dedup_latest_of(nps)).count() == 0
+
+
+def test_link_checks_read_each_table_once(spark, sf_dir):
+    plan = q.session_orphans(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 3 and plan.count("hashpartitioning") == 1
