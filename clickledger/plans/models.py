@@ -1,4 +1,4 @@
-"""Predictive jobs trained with Spark MLlib: gender from name, refund risk, conversion.
+"""Predictive jobs trained with Spark MLlib: gender from name, refund risk, conversion, return of users.
 
 Each job labels rows with Spark, splits train and test by a fixed rule on the
 row's key, builds features with DataFrame expressions, hashes them into a
@@ -176,3 +176,31 @@ def conversion_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame
     features = ["channel_norm", "user_rate", "user_log_n"]
     scored = _fit_predict(train_loo, test_f, features, "label")
     return scored.select("sessionid", "converted", F.col("__p").alias("propensity"))
+
+
+def user_return_model(spark: SparkSession, base_dir: str, cutoff: str = "2024-10-01") -> DataFrame:
+    """Chance that a user with sessions before ``cutoff`` has one from then on; test users have ids divisible by 5.
+
+    Features are counts, dates and purchases of the sessions before ``cutoff`` only.
+    """
+    usc, st, stx = tables(spark, base_dir, "user_session_channel", "session_timestamp", "session_transaction")
+    end = F.lit(cutoff).cast("date").cast("timestamp_ntz")
+    bought = stx.groupBy("sessionid").agg(F.max(F.coalesce(F.col("amount") > 0, F.lit(False))).alias("bought"))
+    sessions = usc.where("userid IS NOT NULL").join(st.where("ts IS NOT NULL"), "sessionid").join(bought, "sessionid", "left")
+    before = F.col("ts") < end
+    # NULL from the cutoff on, so that later sessions enter no feature.
+    age = F.when(before, F.datediff(end, "ts"))
+    users = sessions.groupBy("userid").agg(
+        F.max(~before).alias("returned"),
+        F.count(age).alias("n"),
+        F.min(age).alias("last"),
+        F.max(age).alias("first"),
+        *[F.count_if(age <= days).alias(f"n{days}") for days in (30, 90, 365)],
+        F.count_if(before & F.col("bought")).alias("purchases"),
+    ).where("n > 0")
+    log = lambda column: F.log1p(F.col(column).cast("double")).alias(f"log_{column}")
+    counts = ["n", "last", "first", "n30", "n90", "n365", "purchases"]
+    rows = users.select("userid", "returned", F.col("returned").cast("double").alias("label"), *map(log, counts)).checkpoint()
+    is_test = F.col("userid") % 5 == 0
+    scored = _fit_predict(rows.where(~is_test), rows.where(is_test), [f"log_{c}" for c in counts], "label")
+    return scored.select("userid", "returned", F.col("__p").alias("chance"))

@@ -120,12 +120,7 @@ class DayLog:
             wh.create_table(table, "day DATE")
 
     def record(self, days: list[dt.date]) -> None:
-        spark = self.wh.spark
-        start, end = days[0].isoformat(), days[-1].isoformat()
-        rows = spark.range(1).select(
-            F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day")
-        )
-        self.wh.insert(rows, self.table)
+        self.wh.insert(self.wh.spark.createDataFrame([(day,) for day in days], "day date"), self.table)
 
     def pending(self, first_day: str, last_day: str, again: bool = False) -> list[dt.date]:
         """Days of the range that are not recorded as finished; all of them with ``again``.

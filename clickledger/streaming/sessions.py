@@ -82,6 +82,32 @@ def stream_session_dedup(
     return spark.read.schema(SCHEMAS["session_timestamp"]).parquet(sink).select("sessionid", as_timestamp("ts"))
 
 
+def stream_purchase_times(
+    spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Purchases with the start time of their session, both read as streams.
+
+    Rows of both sides stay in the checkpointed join state, so a pair is found however far
+    apart its rows arrive, and the file sink's log keeps a restart from repeating it. There
+    is no watermark: state grows with both tables, spread over the shuffle partitions.
+    """
+    _, root = _workspace(spark, warehouse, "purchase_times")
+    starts = stream_table(spark, base_dir, "session_timestamp", max_files_per_trigger)
+    purchases = stream_table(spark, base_dir, "session_transaction", max_files_per_trigger)
+    pairs = purchases.join(starts, "sessionid").select("sessionid", "ts", "refunded", "amount")
+    sink = f"{root}/purchase_times"
+    writer = pairs.writeStream.format("parquet").option("path", sink).outputMode("append")
+    run_available(writer, f"{root}/_checkpoints/purchase_times")
+    found = spark.read.schema(pairs.schema).parquet(sink)
+    return found.select("sessionid", as_timestamp("ts"), "refunded", "amount")
+
+
+STREAM_PURCHASE_TIMES_SQL = """
+SELECT sessionid, ts, refunded, amount FROM session_transaction JOIN session_timestamp USING (sessionid)
+"""
+
+
 def stream_monthly_active_users(
     spark: SparkSession, base_dir: str, warehouse: Warehouse | None = None,
     max_files_per_trigger: int | None = None,

@@ -262,13 +262,16 @@ def test_backfill_resumes_and_reruns_to_the_same_table(spark, sf_dir):
         return wh
 
     wh = fresh()
-    replication.backfill(nps_rows, wh, "nps_loaded", "2024-07-01", "2024-09-30", root, chunk_days=30, stop_after=1)
-    resumed = replication.backfill(nps_rows, wh, "nps_loaded", "2024-07-01", "2024-09-30", root, chunk_days=30)
-    rerun = replication.backfill(nps_rows, wh, "nps_loaded", "2024-07-01", "2024-09-30", root, chunk_days=7)
+    replication.backfill(nps_rows, wh, "nps_loaded", "2024-07-01", "2024-09-30", root, stop_after=30)
+    # Finished days wait as partitions of the change table, one swap each.
+    assert wh.read("nps_loaded").count() == loaded.count()
+    assert spark.sql(f"SHOW PARTITIONS {wh.qualified('nps_loaded__changes')}").count() == 30
+    resumed = replication.backfill(nps_rows, wh, "nps_loaded", "2024-07-01", "2024-09-30", root).collect()
+    rerun = replication.backfill(nps_rows, wh, "nps_loaded", "2024-07-01", "2024-09-30", root, again=True).collect()
     in_range = nps_rows.where(F.col("created_at").between("2024-07-01", "2024-09-30 23:59:59.999999"))
     want = replication.upsert_latest(in_range, fresh(), "nps_loaded")
-    assert sorted(resumed.collect()) == sorted(want.collect())
-    assert sorted(rerun.collect()) == sorted(want.collect())
+    assert sorted(resumed) == sorted(want.collect())
+    assert sorted(rerun) == sorted(want.collect())
 
 
 def test_peak_hour_and_monthly_active_users_on_fixture(session_tables):

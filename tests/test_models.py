@@ -36,6 +36,15 @@ def test_conversion_propensity_auc(spark, folder):
     assert _auc(out, "propensity", "converted") >= 0.6
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_user_return_auc(spark, folder):
+    out = m.user_return_model(spark, os.path.join(data_root(), folder)).cache()
+    n = out.count()
+    assert out.where("userid % 5 <> 0 OR chance NOT BETWEEN 0 AND 1").count() == 0
+    assert out.select("userid").distinct().count() == n
+    assert _auc(out, "chance", "returned") >= (0.7 if n >= 200 else 0.6)
+
+
 def test_gender_from_name_beats_majority(spark, sf01_dir):
     out = m.gender_from_name_model(spark, sf01_dir).toPandas()
     accuracy = (out.predicted == out.gender).mean()

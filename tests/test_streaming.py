@@ -19,6 +19,7 @@ CASES = [
     (ss.stream_monthly_active_users, ss.STREAM_MONTHLY_ACTIVE_USERS_SQL),
     (ss.stream_channel_revenue, ss.STREAM_CHANNEL_REVENUE_SQL),
     (ss.stream_first_last_touch, ss.STREAM_FIRST_LAST_TOUCH_SQL),
+    (ss.stream_purchase_times, ss.STREAM_PURCHASE_TIMES_SQL),
     (sl.stream_daily_nps, n.DAILY_NPS_SQL),
 ]
 
@@ -111,15 +112,19 @@ def test_session_dedup_emits_no_repeats_across_a_restart(spark, sf_dir):
     "query,table,sql",
     [
         (ss.stream_channel_revenue, "session_transaction", ss.STREAM_CHANNEL_REVENUE_SQL),
+        (ss.stream_purchase_times, "session_transaction", ss.STREAM_PURCHASE_TIMES_SQL),
         (ss.stream_monthly_active_users, "session_timestamp", ss.STREAM_MONTHLY_ACTIVE_USERS_SQL),
     ],
-    ids=["channel_revenue", "monthly_active_users"],
+    ids=["channel_revenue", "purchase_times", "monthly_active_users"],
 )
 def test_restart_with_new_files_matches_batch(spark, sf_dir, query, table, sql):
     from clickledger.sinks import Warehouse
 
     base = tempfile.mkdtemp(prefix="restart2-")
     read_table(spark, sf_dir, "user_session_channel").write.parquet(os.path.join(base, "user_session_channel.parquet"))
+    if query is ss.stream_purchase_times:
+        starts = os.path.join(base, "session_timestamp.parquet")
+        read_table(spark, sf_dir, "session_timestamp").write.parquet(starts)
     src = read_table(spark, sf_dir, table)
     first, second = src.randomSplit([0.5, 0.5], seed=5)
     folder = os.path.join(base, f"{table}.parquet")
@@ -129,6 +134,6 @@ def test_restart_with_new_files_matches_batch(spark, sf_dir, query, table, sql):
     second.write.mode("append").parquet(folder)
     got = query(spark, base, warehouse=wh)
     con = duck_for(base)
-    for name in (table, "user_session_channel"):
+    for name in filter(lambda x: os.path.exists(f"{base}/{x}.parquet"), (table, "user_session_channel", "session_timestamp")):
         con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet/*.parquet')")
     assert_same_rows(got, con, sql)
