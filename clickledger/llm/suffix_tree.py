@@ -2,15 +2,19 @@
 
 The model predicts each byte of a text from the bytes before it, with contexts of up to five
 bytes. Counts come from all training texts. A context is retained when its next-byte
-distribution diverges enough from that of its longest proper suffix; each distribution is
-smoothed with the one below it, down to equal chances for all bytes. A text is scored with the
-longest retained suffix at every place. Texts are lower-cased (A-Z), words are joined by one
-space, and an end symbol closes every text. Frequent words are symbols of their own as well: a
-word's chance is made up of what the tree says of its bytes (four fifths) and its share of all words.
+distribution diverges enough from that of its longest proper suffix, however rare it is; each
+distribution is smoothed with the one below it, down to equal chances for all bytes. A text is
+scored with the longest retained suffix at every place. Texts are lower-cased (A-Z), words are
+joined by one space, and an end symbol closes every text. Frequent words are symbols of their own
+as well: a word's chance is made up of what the tree says of its bytes (four fifths) and its share
+of all words.
 
-Beside it stands a plain word model with add-one smoothing. Few words make up most tokens:
-those with at least one in 50,000 training tokens, so at most 50,000 words, are sent to all
-tasks, and the counts of all other words are joined.
+Only contexts of up to two bytes, whose number the alphabet bounds, are gathered in one place.
+Longer ones are worked out in tasks that each hold whole branches of the tree. The chances of the
+most frequent byte sequences are sent to all tasks, those of all others are joined.
+
+Beside it stands a plain word model with add-one smoothing. Few words make up most tokens: the
+most frequent ones are sent to all tasks, and the counts of all other words are joined.
 
 A null or empty text is its end symbol alone. Repeated rows count and score one by one; a null
 doc_id is held out. An empty table gives an empty result.
@@ -18,11 +22,13 @@ doc_id is held out. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +37,13 @@ from clickledger.llm.storage import written
 from clickledger.sources.tables import read_table
 
 DEPTH = 5
-#: A word or a context with its next byte must make up one in so many to be sent to all tasks.
+#: Contexts up to this length are gathered on the driver; their number is bounded by the alphabet.
+SHALLOW = 2
+#: At most so many words, and contexts with their next byte, are sent to all tasks; the others are joined.
 LARGEST = 50_000
-LARGEST_TREE = 2_000_000
+LARGEST_TREE = 3_000_000
+#: Byte sequences that a task works on at a time (more only for a single larger branch).
+BRANCH_ROWS = 1_000_000
 #: Least gain in nats over all of a context's occurrences for it to be retained.
 LEAST_GAIN = 3.0
 #: Strength of the shorter context's distribution in a longer one's, in observations.
@@ -144,8 +154,8 @@ class SuffixTree:
         """Probability of the lowest byte of each packed gram given the bytes above it."""
         found = np.full(len(keys), 1 / 256)
         left = np.arange(len(keys))
-        for depth in range(DEPTH + 1):
-            own = keys[left] & np.uint64((1 << 8 * (depth + 1)) - 1)
+        for depth in range(len(self.contexts)):
+            own = keys[left] & _lowest(depth + 1)
             at, known = _look_up(self.contexts[depth], own >> np.uint64(8))
             # Where a context isn't retained, no longer one is.
             left, own, at = left[known], own[known], at[known]
@@ -154,62 +164,108 @@ class SuffixTree:
         return found
 
 
+def _lowest(size: int) -> np.uint64:
+    return np.uint64((1 << 8 * size) - 1)
+
+
 def _look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
     return at, table[at] == keys
 
 
-def build_tree(levels: dict[int, tuple[np.ndarray, np.ndarray]], totals: dict[int, tuple[np.ndarray, np.ndarray]]) -> SuffixTree:
-    """Retain contexts by their divergence, from the shortest on.
+def _gains(group: np.ndarray, counts: np.ndarray, sums: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """For each context what its own distribution gains over the one below it, in nats over all occurrences."""
+    seen = counts > 0
+    group, counts = group[seen], counts[seen]
+    return np.bincount(group, counts * np.log(counts / sums[group] / below[seen]), len(sums))
+
+
+def fit_tree(counts: DataFrame) -> SuffixTree:
+    """The tree's contexts of up to SHALLOW bytes, retained by their divergence, from the shortest on.
 
-    `levels` holds the counts of frequent grams by context length, `totals` those of contexts.
     A context whose suffix isn't retained isn't either, so that suffixes form a tree.
     """
+    cut = F.col("key").bitwiseAND(int(_lowest(SHALLOW + 1))).alias("key")
+    rows = counts.where(F.col("kind") == _GRAM).groupBy(cut).agg(F.sum("n").alias("n")).toArrow()
+    grams, n = rows["key"].to_numpy().astype(np.uint64), rows["n"].to_numpy().astype(np.float64)
     nothing = np.array([np.iinfo(np.uint64).max], np.uint64)
-    tree = SuffixTree(*[[nothing] * (DEPTH + 1) for _ in range(4)])
-    tree.rest, tree.shares = [[np.zeros(1)] * (DEPTH + 1) for _ in range(2)]
-    for depth in range(DEPTH + 1):
-        keys, counts = levels[depth]
-        contexts, sums = totals[depth]
-        if not len(keys) or not len(contexts):
-            break
-        at, known = _look_up(contexts, keys >> np.uint64(8))
-        keys, counts, at = keys[known], counts[known], at[known]
-        below = tree.chances(keys)
-        gain = np.bincount(at, counts * np.log(counts / sums[at] / below), len(contexts))
-        kept = gain >= LEAST_GAIN
+    tree = SuffixTree([], [], [], [])
+    for depth in range(SHALLOW + 1):
+        keys, at = np.unique(grams & _lowest(depth + 1), return_inverse=True)
+        found = np.bincount(at, n, len(keys))
+        contexts, group = np.unique(keys >> np.uint64(8), return_inverse=True)
+        sums = np.bincount(group, found, len(contexts))
+        kept = np.ones(len(contexts), bool)
         if depth:
-            short = contexts & np.uint64((1 << 8 * (depth - 1)) - 1)
-            kept &= _look_up(tree.contexts[depth - 1], short)[1]
-        elif len(contexts):
-            kept[:] = True
-        inside = kept[at]
-        listed = np.bincount(at, counts, len(contexts))
-        tree.contexts[depth] = np.append(contexts[kept], nothing)
-        tree.rest[depth] = np.append((sums - listed + SMOOTHING)[kept] / (sums + SMOOTHING)[kept], 0.0)
-        tree.nexts[depth] = np.append(keys[inside], nothing)
-        tree.shares[depth] = np.append(counts[inside] / (sums[at] + SMOOTHING)[inside], 0.0)
+            kept = _gains(group, found, sums, tree.chances(keys)) >= LEAST_GAIN
+            kept &= _look_up(tree.contexts[depth - 1], contexts & _lowest(depth - 1))[1]
+        inside = kept[group]
+        tree.contexts.append(np.append(contexts[kept], nothing))
+        tree.rest.append(np.append(SMOOTHING / (sums[kept] + SMOOTHING), 0.0))
+        tree.nexts.append(np.append(keys[inside], nothing))
+        tree.shares.append(np.append(found[inside] / (sums[group] + SMOOTHING)[inside], 0.0))
     return tree
 
 
-def fit_tree(counts: DataFrame) -> SuffixTree:
-    """Build the tree from gram counts; only grams and contexts above a fixed share reach the driver."""
-    found = counts.where(F.col("kind") == _GRAM)
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    cut = F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)")
-    by_depth = found.select("key", "n", depth).groupBy("depth", cut.alias("key")).agg(F.sum("n").alias("n"))
-    by_depth = written(by_depth, "gram-counts")
-    total = by_depth.where("depth = 0").agg(F.sum("n")).first()[0] or 0
+def branch_chances(tree: SuffixTree, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Probability of each gram's lowest byte by contexts of all lengths.
+
+    The grams must hold all those seen in training whose contexts end in the same SHALLOW + 1
+    bytes. A gram may stand there with no count, to ask for its chance.
+    """
+    chances = tree.chances(grams)
+    inside = _look_up(tree.contexts[SHALLOW], grams >> np.uint64(8) & _lowest(SHALLOW))[1]
+    for depth in range(SHALLOW + 1, DEPTH + 1):
+        keys, first, at = np.unique(grams & _lowest(depth + 1), return_index=True, return_inverse=True)
+        n, below = np.bincount(at, counts, len(keys)), chances[first]
+        contexts, group = np.unique(keys >> np.uint64(8), return_inverse=True)
+        sums = np.bincount(group, n, len(contexts))
+        kept = (_gains(group, n, sums, below) >= LEAST_GAIN)[group] & inside[first]
+        chances = np.where(kept, (n + SMOOTHING * below) / (sums[group] + SMOOTHING), below)[at]
+        inside = kept[at]
+    return chances
 
-    def sorted_counts(table: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        rows = table.where(F.col("n") * LARGEST_TREE >= total).toArrow()
-        depths, keys, n = (rows[c].to_numpy() for c in ("depth", "key", "n"))
-        order = np.lexsort((keys, depths))
-        depths, keys, n = depths[order], keys[order].astype(np.uint64), n[order].astype(np.float64)
-        return {d: (keys[depths == d], n[depths == d]) for d in range(DEPTH + 1)}
 
-    contexts = by_depth.groupBy("depth", F.expr("shiftrightunsigned(key, 8)").alias("key")).agg(F.sum("n").alias("n"))
-    return build_tree(sorted_counts(by_depth), sorted_counts(contexts))
+def gram_chances(tree: Broadcast[SuffixTree], rows: DataFrame) -> DataFrame:
+    """kind, key and value (log10 of the chance) of the asked grams, from key, n and asked of all grams."""
+
+    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size, enough = [], 0, BRANCH_ROWS
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= enough:
+                table = pa.Table.from_batches(held)
+                ends = table["key"].to_numpy() >> 8 & int(_lowest(SHALLOW + 1))
+                last = int(np.searchsorted(ends, ends[-1]))
+                if last:
+                    yield table.slice(0, last)
+                held, size = table.slice(last).to_batches(), len(table) - last
+                enough = max(BRANCH_ROWS, 2 * size)
+        if size:
+            yield pa.Table.from_batches(held)
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in branches(batches):
+            keys, asked = table["key"].to_numpy(), table["asked"].to_numpy()
+            chances = branch_chances(tree.value, keys.astype(np.uint64), table["n"].to_numpy().astype(np.float64))
+            columns = [np.full(asked.sum(), _GRAM, np.int32), keys[asked], np.log10(chances[asked])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["kind", "key", "value"])
+
+    end = F.shiftrightunsigned("key", 8).bitwiseAND(int(_lowest(SHALLOW + 1)))
+    rows = rows.select("key", "n", "asked").repartition(end).sortWithinPartitions(end)
+    return rows.mapInArrow(judged, "kind int, key long, value double")
+
+
+def least_count(table: DataFrame, most: int) -> int:
+    """The least n that at most `most` rows reach. Few different counts exist: their sum is at least quadratic in them."""
+    rows = table.groupBy("n").count().toArrow()
+    n, size = rows["n"].to_numpy(), rows["count"].to_numpy()
+    order = np.argsort(-n)
+    fitting = np.cumsum(size[order]) <= most
+    if fitting.all():
+        return 0
+    return int(n[order][np.argmin(fitting)]) + 1
 
 
 def is_held_out(doc_id: str = "doc_id", folds: int = 7, fold: int = 2) -> Column:
@@ -226,7 +282,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = written(count_corpus(training), "corpus-counts")
     words = counts.where(F.col("kind") == _WORD).select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where((F.col("n") * LARGEST >= total) | (F.col("key") == 0)).toArrow()
+    frequent = words.where((F.col("n") >= least_count(words, LARGEST)) | (F.col("key") == 0)).toArrow()
     keys = frequent["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     nothing = np.array([np.iinfo(np.uint64).max], np.uint64)
@@ -239,22 +295,29 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     # log10 of the number of words, and of the chances that a text ends or goes on behind one.
     word_total = float(np.log10(n_words + distinct + 1.0))
     closing, going = float(np.log10((n_ends + 1) / (total + 2))), float(np.log10((n_words + 1) / (total + 2)))
-    shared = docs.sparkSession.sparkContext.broadcast((known, logs, fit_tree(counts)))
+    spark = docs.sparkSession
+    tree = spark.sparkContext.broadcast(fit_tree(counts))
+    found = counts.where(F.col("kind") == _GRAM).select("key", "n")
+    # Key 0 is an empty text's end.
+    lone = spark.range(1).select(F.col("id").alias("key"), F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked"))
+    asked = found.withColumn("asked", F.col("n") >= least_count(found, LARGEST_TREE)).union(lone)
+    common = gram_chances(tree, asked).toArrow()
+    sequences, first = np.unique(common["key"].to_numpy().astype(np.uint64), return_index=True)
+    shared = spark.sparkContext.broadcast((known, logs, sequences, common["value"].to_numpy()[first]))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, tree = shared.value
+        known, logs, sequences, chances = shared.value
         for batch in batches:
             for piece in pieces(batch):
                 hashes, firsts, laid, places, to = read_words(piece)
                 at, found = _look_up(known, hashes)
                 sums = np.concatenate([[0.0], np.cumsum(np.where(found, logs[at], 0.0))])
                 seen = np.concatenate([[0], np.cumsum(found)])
-                rare = np.flatnonzero(~found)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(rare, firsts).astype(np.int32)), pa.array(hashes[rare].view(np.int64))
-                )
                 keys, where = np.unique(grams(laid, places), return_inverse=True)
-                bits = np.concatenate([[0.0], np.cumsum(np.log10(tree.chances(keys))[where])])
+                place, common = _look_up(sequences, keys)
+                bits = np.concatenate([[0.0], np.cumsum(np.where(common, chances[place], 0.0)[where])])
+                missing = ~common[where]
+                gaps = np.concatenate([[0], np.cumsum(missing)])
                 steps = places - DEPTH * np.arange(len(places))
                 # What each word and the space or end behind it add, as the tree and as word shares see them.
                 texts = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
@@ -263,35 +326,78 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 last[firsts[1:][np.diff(firsts) > 0] - 1] = True
                 until = np.where(last, steps[texts + 1], np.append(begin[1:], 0)[: len(to)])
                 spelled = bits[until] - bits[begin]
-                whole = np.where(found, logs[at] - word_total + np.where(last, closing, going), -np.inf)
+                whole = np.where(found, logs[at], 0.0) - word_total + np.where(last, closing, going)
                 mean = np.logaddexp(spelled * LN10 + np.log(1 - WHOLE), whole * LN10 + np.log(WHOLE)) / LN10
-                gained = np.concatenate([[0.0], np.cumsum(mean)])
+                # Words that need a joined count or chance are left open.
+                is_open = ~found | (gaps[until] > gaps[begin])
+                left = np.flatnonzero(is_open)
+                sequence_lists = pa.ListArray.from_arrays(
+                    pa.array(np.append(gaps[begin[left]], gaps[-1]).astype(np.int32)),
+                    pa.array(keys[where[missing]].view(np.int64)),
+                )
+                open_words = pa.StructArray.from_arrays(
+                    [pa.array(hashes[left].view(np.int64), mask=found[left]), pa.array(whole[left]), pa.array(spelled[left]), sequence_lists],
+                    names=["word", "whole", "spelled", "grams"],
+                )
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(left, firsts).astype(np.int32)), open_words)
+                gained = np.concatenate([[0.0], np.cumsum(np.where(is_open, 0.0, mean))])
                 empty = np.diff(firsts) == 0
                 score = np.diff(gained[firsts]) + np.where(empty, np.diff(bits[steps]), 0.0)
                 columns = [
                     pa.array(np.diff(firsts) + 1), pa.array(np.diff(seen[firsts])), pa.array(np.diff(sums[firsts]) + end),
                     pa.array(score), lists,
                 ]
-                names = ["doc_id", "n_tokens", "n_frequent", "frequent", "score", "rare"]
+                names = ["doc_id", "n_tokens", "n_frequent", "frequent", "score", "open"]
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], *columns], names=names)
 
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
     scores = rows.mapInArrow(
-        scored, f"doc_id {kind}, n_tokens long, n_frequent long, frequent double, score double, rare array<long>"
+        scored,
+        f"doc_id {kind}, n_tokens long, n_frequent long, frequent double, score double, "
+        "open array<struct<word:long,whole:double,spelled:double,grams:array<long>>>",
     )
     scores = written(scores.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = scores.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("logs")
+    rare = scores.select("row", F.explode("open.grams").alias("grams")).select(F.explode("grams").alias("key")).distinct()
+    asked = found.withColumn("asked", F.lit(False)).union(
+        rare.select("key", F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked"))
     )
+    values = words.select(F.lit(_WORD).alias("kind"), "key", F.log10(F.col("n") + 1.0).alias("value"))
+    closed = close_words(scores, values.union(gram_chances(tree, asked)))
     ended = F.lit(int(end > 0))
-    return scores.join(rare, "row", "left").select(
+    return scores.drop("open").join(closed, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + ended).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
         (F.col("frequent") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * per_token).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("gained", F.lit(0.0))).alias("score"),
+    )
+
+
+def close_words(scores: DataFrame, values: DataFrame) -> DataFrame:
+    """For each row with open words: n_rare and logs (for the word model), and gained, what these words add to the score."""
+    items = F.concat(
+        F.when(F.col("o.word").isNull(), F.array()).otherwise(F.array(F.struct(F.lit(_WORD).alias("kind"), F.col("o.word").alias("key")))),
+        F.transform("o.grams", lambda key: F.struct(F.lit(_GRAM).alias("kind"), key.alias("key"))),
+    )
+    parts = scores.select("row", F.posexplode("open").alias("place", "o")).select(
+        "row", "place", "o.whole", "o.spelled", F.explode(items).alias("item")
+    )
+    is_word = F.col("kind") == _WORD
+    by_word = parts.select("row", "place", "whole", "spelled", "item.*").join(values, ["kind", "key"], "left").groupBy("row", "place").agg(
+        F.max(is_word).alias("rare"),
+        F.max(F.when(is_word, F.col("value"))).alias("log"),
+        F.max("whole").alias("whole"),
+        (F.max("spelled") + F.coalesce(F.sum(F.when(~is_word, F.col("value"))), F.lit(0.0))).alias("spelled"),
+    )
+    spelled = F.col("spelled") + math.log10(1 - WHOLE)
+    # A word without a count in training has its spelling only.
+    whole = F.when(~F.col("rare"), F.col("whole") + math.log10(WHOLE))
+    most = F.greatest(spelled, whole)
+    both = most + F.log10(F.pow(F.lit(10.0), spelled - most) + F.pow(F.lit(10.0), whole - most))
+    return by_word.groupBy("row").agg(
+        F.count("log").alias("n_rare"), F.sum("log").alias("logs"), F.sum(F.coalesce(both, spelled)).alias("gained")
     )
 
 
