@@ -5,9 +5,9 @@ bytes. Counts come from all training texts. A context is retained when its next-
 distribution diverges enough from that of its longest proper suffix, however rare it is; each
 distribution is smoothed with the one below it, down to equal chances for all bytes. A text is
 scored with the longest retained suffix at every place. Texts are lower-cased (A-Z), words are
-joined by one space, and an end symbol closes every text. Frequent words are symbols of their own
-as well: a word's chance is made up of what the tree says of its bytes (four fifths) and its share
-of all words.
+joined by one space, and an end symbol closes every text. Words seen in training are symbols of
+their own as well: a word's chance is made up of what the tree says of its bytes (four fifths) and
+its share of all words.
 
 Only contexts of up to two bytes, whose number the alphabet bounds, are gathered in one place.
 Longer ones are worked out in tasks that each hold whole branches of the tree. The chances of the
@@ -40,10 +40,10 @@ DEPTH = 6
 #: Contexts up to this length are gathered on the driver; their number is bounded by the alphabet.
 SHALLOW = 2
 #: At most so many words, and contexts with their next byte, are sent to all tasks; the others are joined.
-LARGEST = 50_000
+LARGEST = 1_000_000
 LARGEST_TREE = 3_000_000
 #: Byte sequences that a task works on at a time (more only for a single larger branch).
-BRANCH_ROWS = 1_000_000
+BRANCH_ROWS = 500_000
 #: Least gain in nats over all of a context's occurrences for it to be retained.
 LEAST_GAIN = 3.0
 #: Strength of the shorter context's distribution in a longer one's, in observations.
@@ -393,7 +393,7 @@ def close_words(scores: DataFrame, values: DataFrame) -> DataFrame:
     )
     spelled = F.col("spelled") + math.log10(1 - WHOLE)
     # A word without a count in training has its spelling only.
-    whole = F.when(~F.col("rare"), F.col("whole") + math.log10(WHOLE))
+    whole = F.col("whole") + F.when(F.col("rare"), F.col("log")).otherwise(0.0) + math.log10(WHOLE)
     most = F.greatest(spelled, whole)
     both = most + F.log10(F.pow(F.lit(10.0), spelled - most) + F.pow(F.lit(10.0), whole - most))
     return by_word.groupBy("row").agg(
