@@ -154,18 +154,31 @@ def _ratio(string: Column, ratios: Column) -> Column:
     return total / last
 
 
-def _random_spans(text: Column, base: Column, ratios: list[float]) -> Column:
-    """Runs that the models call random and that no pattern has found."""
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of all spans, which are ordered by start; every other character keeps its place."""
+
+    def step(done: Column, span: Column) -> Column:
+        between = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
+        at = F.greatest(done["at"], span["end"])
+        blank = F.repeat(F.lit(" "), (at - F.greatest(done["at"], span["start"])).cast("int"))
+        return F.struct(at.alias("at"), F.concat(done["out"], between, blank).alias("out"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    rest = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text)))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
+
+
+def _random_spans(text: Column, ratios: list[float]) -> Column:
+    """Runs that the models call random."""
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
     runs = _spans(text, "random", len(PATTERNS), CANDIDATE, 0)
-    likely = F.filter(
+    return F.filter(
         runs,
         lambda s: _let(
             F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")),
             lambda x: ~x.rlike("^[0-9a-f]+$") & (_ratio(x, table) >= LEAST_RATIO),
         ),
     )
-    return F.filter(likely, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
@@ -176,7 +189,9 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     by_kind = [_spans(F.col("text"), kind, rank, *rest) for rank, (kind, *rest) in enumerate(PATTERNS)]
     rows = rows.select("row", "text", F.sort_array(F.concat(*by_kind)).alias("base"))
-    found = _random_spans(F.col("text"), F.col("base"), ratios)
+    # What the patterns have found is cut out first, so that a key joined to it is judged by itself.
+    rows = rows.select("row", "base", _blanked(F.col("text"), F.col("base")).alias("text"))
+    found = _random_spans(F.col("text"), ratios)
     return rows.select("row", "base", F.sort_array(F.concat("base", found)).alias("spans"))
 
 
