@@ -40,12 +40,14 @@ def number_rows(
     order: Sequence[Column],
     seq_col: str = "seq",
     num_partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``seq_col``: 1-based position of each row within its group.
 
     ``group`` columns are compared null-safely (NULL is one group). ``order``
     is a list of sort expressions (e.g. ``F.col('ts').asc_nulls_last()``) that
     decides the position; rows equal on every sort key are interchangeable.
+    ``kind`` is the type of the number: ``long`` for groups of over two billion rows.
     """
     group = list(group)
     spark = df.sparkSession
@@ -68,5 +70,5 @@ def number_rows(
     joined = ranked.join(F.broadcast(offsets), (F.col(_SLICE) == F.col("__s")) & same_group, "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
-        (F.col(seq_col) + F.coalesce(F.col("__offset"), F.lit(0))).cast("int").alias(seq_col),
+        (F.col(seq_col) + F.coalesce(F.col("__offset"), F.lit(0))).cast(kind).alias(seq_col),
     )
