@@ -8,10 +8,13 @@ Jaccard similarity of 0.75 or more. Documents with equal sets count as one from
 2. Linked sets agree in at least 14 coordinates (one pair in 20,000 at exactly 0.75 doesn't).
    So only sets with 14 shared coordinates stay, and of those all but the 13 most frequent
    are enough to meet every partner: two sets without a common one there can't reach 14.
-   Sets that meet there, directly or through others, form a family.
-3. Within a family collisions are counted over whole signatures, and pairs with 14 or more
-   are compared by their full sets. Large families are cut into blocks, and every pair of
-   blocks is a task of its own. Tasks return a forest of links, never all pairs.
+   Sets that meet there, directly or through others, form a circle.
+3. Within a circle collisions are counted over whole signatures. Pairs with 14 or more form
+   families, so sets that only share some boilerplate fall apart before any text is sent.
+4. Within a family these pairs are compared by their full sets.
+
+Large circles and families are cut into blocks, and every pair of blocks is a task of its own.
+Tasks return a forest of links, never all pairs.
 
 Texts are lower-cased (A-Z) and split at white space; fewer than five words make one shingle.
 A null or empty text has no shingles and is linked with nothing. Rows with the same doc_id are
@@ -20,12 +23,12 @@ one document. A null doc_id stays out of all groups. An empty table gives an emp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.arrays import LOWER, flat, pieces, slice_hashes, window_hashes, word_bounds
@@ -38,8 +41,9 @@ COORDINATES = 32
 COLLISIONS = 14
 #: Least similarity in hundredths.
 SIMILARITY = 75
-#: Text that one block of a family holds, on average.
+#: Text that one block of a family holds, and signatures that one block of a circle holds, on average.
 BLOCK_BYTES = 4 << 20
+BLOCK_SIGNATURES = 1 << 13
 
 _FACTORS = np.random.default_rng(75).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
@@ -65,9 +69,11 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The least value of the set under each of the hash functions, as 32-bit integers."""
-    least = np.array([(shingles * factor).min() for factor in _FACTORS], np.uint64)
-    return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    """The least value of the set under each of the hash functions.
+
+    All 64 bits are kept: the least of many values is small, so its upper half says little.
+    """
+    return np.array([(shingles * factor).min() for factor in _FACTORS], np.uint64).view(np.int64)
 
 
 def sign(docs: DataFrame) -> DataFrame:
@@ -78,18 +84,18 @@ def sign(docs: DataFrame) -> DataFrame:
             for piece in pieces(batch):
                 sets = shingle_sets(piece["text"])
                 keys = [blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets]
-                signatures = pa.array([signature(x) if len(x) else None for x in sets], pa.list_(pa.int32()))
+                signatures = pa.array([signature(x) if len(x) else None for x in sets], pa.list_(pa.int64()))
                 columns = [piece["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.binary())]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, signatures], names=["doc_id", "n_shingles", "set_key", "signature"]
                 )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(signed, "doc_id long, n_shingles long, set_key binary, signature array<int>")
+    return rows.mapInArrow(signed, "doc_id long, n_shingles long, set_key binary, signature array<long>")
 
 
-def find_families(sets: DataFrame) -> DataFrame:
-    """`rep` and `family` of the sets that can have a partner; `sets` holds rep and signature."""
+def find_circles(sets: DataFrame) -> DataFrame:
+    """`rep` and `circle` of the sets that can have a partner; `sets` holds rep and signature."""
     posted = sets.select("rep", F.posexplode("signature").alias("place", "value"))
     shared = posted.groupBy("place", "value").count().where("count > 1")
     places = F.sort_array(F.collect_list(F.struct("count", "place", "value")))
@@ -99,63 +105,91 @@ def find_families(sets: DataFrame) -> DataFrame:
     prefix = rare.select("rep", prefix.alias("p")).select("rep", "p.place", "p.value").checkpoint()
     leaders = prefix.groupBy("place", "value").agg(F.min("rep").alias("leader"), F.count("*").alias("n")).where("n > 1")
     links = prefix.join(leaders, ["place", "value"]).select("rep", "leader")
-    return connected_components(links).toDF("rep", "family")
+    return connected_components(links).toDF("rep", "circle")
 
 
-def linked_forest(sets: list[np.ndarray], ids: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all links of the given sets do.
+def link_forest(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
+    """Links (a, b) that connect the same members as all links do.
 
-    Starting from one set, every set found similar is taken out and compared with the rest in
-    turn, so the rest shrinks and a group of copies costs little more than its size.
+    `near` returns those of some members that are linked with a given one. Starting from one
+    member, every other found near is taken out and compared with the rest in turn, so the rest
+    shrinks and a group of copies costs little more than its size.
     """
+    links = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    rest = np.arange(len(ids))
+    while len(rest):
+        queue, rest = [rest[0]], rest[1:]
+        root = ids[queue[0]]
+        while queue and len(rest):
+            found = near(queue.pop(), rest)
+            if len(found):
+                links.append((ids[found], np.full(len(found), root)))
+                queue += found.tolist()
+                rest = np.setdiff1d(rest, found, assume_unique=True)
+    a, b = (np.concatenate(x) for x in zip(*links))
+    return pa.table({"a": a, "b": b})
+
+
+def colliding(signatures: np.ndarray, at: int, rest: np.ndarray) -> np.ndarray:
+    """Those of `rest` that agree with a signature in enough coordinates."""
+    return rest[(signatures[rest] == signatures[at]).sum(1) >= COLLISIONS]
+
+
+def similar_links(sets: list[np.ndarray], ids: np.ndarray) -> pa.Table:
+    """A forest of the links between similar sets."""
     signatures = np.stack([signature(x) for x in sets])
     sizes = np.array([len(x) for x in sets])
     values, places = np.unique(np.concatenate(sets), return_inverse=True)
     places = np.split(places, np.cumsum(sizes)[:-1])
     present = np.zeros(len(values), bool)
-    links = []
-    rest = np.arange(len(sets))
-    while len(rest):
-        queue, rest = [rest[0]], rest[1:]
-        root = ids[queue[0]]
-        while queue and len(rest):
-            at = queue.pop()
-            enough = (signatures[rest] == signatures[at]).sum(1) >= COLLISIONS
-            some = rest[enough]
-            if not len(some):
-                continue
-            present[places[at]] = True
-            both = np.add.reduceat(
-                present[np.concatenate([places[i] for i in some])].astype(np.int64),
-                np.concatenate([[0], np.cumsum(sizes[some])[:-1]]),
-            )
-            present[places[at]] = False
-            near = some[100 * both >= SIMILARITY * (sizes[at] + sizes[some] - both)]
-            links += [(int(ids[i]), int(root)) for i in near]
-            queue += near.tolist()
-            rest = np.setdiff1d(rest, near, assume_unique=True)
-    return links
 
+    def near(at: int, rest: np.ndarray) -> np.ndarray:
+        some = colliding(signatures, at, rest)
+        if not len(some):
+            return some
+        present[places[at]] = True
+        both = np.add.reduceat(
+            present[np.concatenate([places[i] for i in some])].astype(np.int64),
+            np.concatenate([[0], np.cumsum(sizes[some])[:-1]]),
+        )
+        present[places[at]] = False
+        return some[100 * both >= SIMILARITY * (sizes[at] + sizes[some] - both)]
 
-def link_families(texts: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the similar sets of each family; `texts` holds rep, text and family."""
-    size = F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int")
-    families = texts.groupBy("family").agg(size.alias("blocks"))
-    rows = texts.join(families, "family")
+    return link_forest(ids, near)
+
+
+def block_pairs(rows: DataFrame, group: str, size: Column, most: int) -> DataFrame:
+    """Deal each group in blocks of about `most` (by `size`), and each block to a task with every other and itself.
+
+    Adds x and y, the numbers of the two blocks, and repeats a row once for each pair its block is in.
+    """
+    blocks = rows.groupBy(group).agg(F.ceil(F.sum(size) / most).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    # Each block meets each other one and itself: (0,0), (0,1), (1,1), ...
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = rows.withColumn("block", block).withColumn("other", others)
-    rows = rows.select("family", "rep", "text", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    rows = rows.join(blocks, group).withColumn("block", block).withColumn("other", others)
+    rows = rows.withColumn("x", F.least("block", "other")).withColumn("y", F.greatest("block", "other"))
+    # Dealt by block pair, else the join above would leave a group's blocks in one task.
+    return rows.drop("blocks", "block", "other").repartition(group, "x", "y")
+
 
+def count_collisions(members: DataFrame) -> DataFrame:
+    """`rep` and `family` of the sets that agree with another in enough coordinates; `members` holds rep, signature and circle."""
+    def linked(group: pa.Table) -> pa.Table:
+        signatures = group["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+        return link_forest(group["rep"].to_numpy(), lambda at, rest: colliding(signatures, at, rest))
+
+    rows = block_pairs(members.select("circle", "rep", "signature"), "circle", F.lit(1), BLOCK_SIGNATURES)
+    links = rows.groupBy("circle", "x", "y").applyInArrow(linked, "a long, b long")
+    return connected_components(links).toDF("rep", "family")
+
+
+def link_families(texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each family; `texts` holds rep, text and family."""
     def linked(group: pa.Table) -> pa.Table:
-        ids = group["rep"].to_numpy()
         sets = [x for batch in group.select(["text"]).to_batches() for x in shingle_sets(batch["text"])]
-        links = linked_forest(sets, ids) if len(ids) > 1 else []
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        return similar_links(sets, group["rep"].to_numpy())
 
-    # Dealt by block pair, else the join above would leave a family's blocks in one task.
-    rows = rows.repartition("family", "x", "y")
+    rows = block_pairs(texts.select("family", "rep", "text"), "family", F.octet_length("text"), BLOCK_BYTES)
     return rows.groupBy("family", "x", "y").applyInArrow(linked, "a long, b long")
 
 
@@ -166,7 +200,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     sets = signed.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("rep"), F.first("signature").alias("signature")
     )
-    families = find_families(sets.select("rep", "signature"))
+    families = count_collisions(sets.join(find_circles(sets.select("rep", "signature")), "rep"))
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(families, "rep")
     links = link_families(texts)
     # A doc_id with several rows joins the groups of all of them.
