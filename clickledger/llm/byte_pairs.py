@@ -20,12 +20,12 @@ import heapq
 import os
 import struct
 import sys
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,15 +92,18 @@ def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """LETTER, NUMBER, OTHER or SPACE of every code point, by its Unicode category."""
+    """LETTER, NUMBER, OTHER or SPACE of every code point.
+
+    Python's own tables can be older than those of the tokenizer library, so the library is
+    asked once: a pattern of one class keeps that class of a text that holds every character.
+    """
     kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    for point in range(sys.maxunicode + 1):
-        first = unicodedata.category(chr(point))[0]
-        if first in "LN":
-            kinds[point] = LETTER if first == "L" else NUMBER
-        elif first == "Z":
-            kinds[point] = SPACE
-    kinds[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x85]] = SPACE
+    every = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    single = {bytes([byte]): byte for byte in range(256)}
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        members = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        kept = bytes(members.encode_ordinary(every)).decode()
+        kinds[np.frombuffer(kept.encode("utf-32-le"), np.uint32)] = kind
     return kinds
 
 
