@@ -30,11 +30,7 @@ from clickledger.sources.tables import read_table
 
 def csv_refresh(spark: SparkSession, landing: str, wh: Warehouse, table: str = "name_gender",
                 header: str = "detect") -> DataFrame:
-    """Load every CSV file under ``landing`` as a full refresh of ``table``.
-
-    Files are read whole (one row per file while parsing), which suits landed
-    files of up to a few hundred megabytes each.
-    """
+    """Load every CSV file under ``landing`` as a full refresh of ``table``; large files are read in parts."""
     return load_name_gender(read_landed_files(spark, landing), wh, table, header)
 
 

@@ -38,16 +38,19 @@ def load_staged_folder(
     mode: str,
     keys: Sequence[str] = (),
     order: str | None = None,
+    escaped: bool = False,
+    csv_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Load staged headerless CSV files into an existing table and return the table.
 
     ``mode`` is ``append`` (repeats stay), ``replace``, or ``upsert``, which keeps the latest
-    row per key over stored and staged rows. Files are read with the table's own schema.
+    row per key over stored and staged rows. Files are read with the table's own schema, in the
+    plain layout unless ``escaped``, and with ``csv_options`` (say, ``multiLine`` for quoted line breaks).
     """
     current = wh.current(table)
     if mode == "upsert" and (not keys or order is None or not {*keys, order} <= set(current.columns)):
         raise ValueError("an upsert needs key columns and an order column that the table has")
-    staged = read_staged_csv(spark, folder, current.schema)
+    staged = read_staged_csv(spark, folder, current.schema, escaped, **(csv_options or {}))
     if mode == "append":
         wh.insert(staged, table)
         return wh.read(table)
@@ -66,7 +69,7 @@ def replicate_table(
     if missing:
         raise ValueError(f"the source has no columns {sorted(missing)}")
     export_csv(source.select(*columns), folder, replace=True)
-    return load_staged_folder(source.sparkSession, wh, table, folder, "upsert", keys, order)
+    return load_staged_folder(source.sparkSession, wh, table, folder, "upsert", keys, order, escaped=True)
 
 
 def publish_query(wh: Warehouse, query: DataFrame | str, table: str) -> DataFrame:

@@ -44,6 +44,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location
+        self._versions: dict[tuple[str, str], str] = {}
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
 
@@ -77,6 +78,19 @@ class Warehouse:
     def tables(self) -> list[str]:
         return [t.name for t in self.spark.catalog.listTables(self.database)]
 
+    def folder_of(self, table: str) -> str:
+        """Where the table's files lie."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
+        return described.where("col_name = 'Location'").first()["data_type"].rstrip("/")
+
+    def forget_version(self, table: str, spec: str, path: str) -> None:
+        """Note that a partition now lies in ``path``, and remove the version that this object wrote before."""
+        old = self._versions.get((table, spec))
+        self._versions[table, spec] = path
+        if old is not None:
+            place = self.spark._jvm.org.apache.hadoop.fs.Path(old)
+            place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+
     # -- writes ----------------------------------------------------------
     def create_table(self, table: str, ddl_columns: str) -> None:
         """``CREATE TABLE`` with typed columns (``VARCHAR(n)`` and ``DEFAULT`` allowed)."""
@@ -181,16 +195,17 @@ class Warehouse:
         name = self.qualified(table)
         if not any(c.isPartition for c in self.spark.catalog.listColumns(name)):
             return
-        location = (
-            self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-            .where("col_name = 'Location'").first()["data_type"].rstrip("/")
-        )
+        location = self.folder_of(table)
         for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
             path = row[0]
             spec = ", ".join(
-                f"{_quote(unquote(k))} = '{unquote(v)}'"
+                f"{_quote(unquote(k))} = {_literal(None if v == NO_VALUE else unquote(v))}"
                 for k, v in (part.split("=", 1) for part in path.split("/"))
             )
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION ({spec})")
+            now = described.where("col_name = 'Location'").first()["data_type"]
+            if VERSION in now:
+                path = VERSION + unquote(now).split(VERSION, 1)[1]
             self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{location}/{path}'")
 
     def recover(self, table: str) -> None:
@@ -226,30 +241,40 @@ class Warehouse:
         return self.read(table)
 
 
+#: What the folder of a partition is named after when its value is NULL.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+#: Leads the names of folders, inside a table's own, that hold newer versions of some partitions.
+VERSION = "_version-"
+
+
 def replace_partitions_of(wh: "Warehouse", df: DataFrame, table: str) -> None:
-    """Overwrite only the partitions of ``table`` that ``df`` holds rows for.
+    """Replace the partitions of ``table`` that ``df`` holds rows for, and no others.
 
-    ``df`` may read ``table`` itself: it is written to a staging table first,
-    then copied in with a dynamic partition overwrite, which replaces each
-    touched partition and leaves every other partition as it was.
+    ``df`` may read ``table`` itself: the new partitions are written to a folder of their own,
+    and then the catalog is pointed at them, one partition at a time. Each switch is whole, and
+    a run that stops in between has lost no row, so a merge can simply be repeated. No session
+    setting is involved that another stream could change. A version that this ``Warehouse`` object wrote
+    itself is removed once a newer one has taken its place; older ones go with the table.
     """
-    staging = wh.stage(df, table)
-    conf = wh.spark.conf
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = conf.get(key)
-    try:
-        names = ", ".join(_quote(c) for c in wh.read(table).columns)
-        conf.set(key, "dynamic")
-        # Gather each partition's rows in few files, and split a large partition over several tasks.
-        parts = [c.name for c in wh.spark.catalog.listColumns(wh.qualified(table)) if c.isPartition]
-        hint = f"/*+ REBALANCE({', '.join(_quote(p) for p in parts)}) */ " if parts else ""
-        wh.spark.sql(
-            f"INSERT OVERWRITE TABLE {wh.qualified(table)} "
-            f"SELECT {hint}{names} FROM {wh.qualified(staging)}"
-        )
-    finally:
-        conf.set(key, previous)
-        wh.drop(staging)
+    spark, name = df.sparkSession, wh.qualified(table)
+    parts = [c.name for c in wh.spark.catalog.listColumns(name) if c.isPartition]
+    folder = f"{wh.folder_of(table)}/{VERSION}{uuid.uuid4().hex[:12]}"
+    # Gather each partition's rows in few files, and split a large partition over several tasks.
+    df.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder)
+    written = spark.read.schema(df.schema).parquet(folder)
+    path = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+    # One row for each partition that changed.
+    for row in written.select(*parts, path.alias("path")).distinct().collect():
+        spec = ", ".join(f"{_quote(c)} = {_literal(row[c])}" for c in parts)
+        place = unquote(row["path"]).replace("'", "\\'")
+        wh.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{place}'")
+        wh.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{place}'")
+        wh.forget_version(table, spec, unquote(row["path"]))
+    wh.spark.catalog.refreshTable(name)
+
+
+def _literal(value: object) -> str:
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 BUCKET = "bucket"

@@ -18,12 +18,16 @@ from clickledger.plans.forecast import FORECAST_COLUMNS, forecast_order, incomin
 from clickledger.plans.replication import STREAMED, latest_streamed
 from clickledger.sinks import Warehouse
 from clickledger.sinks.warehouse import BUCKET, merge_touched_buckets, replace_partitions_of
-from clickledger.sources.lines import bad_lines, parse_lines, split_file_text
+from clickledger.sources.lines import bad_lines, parse_lines, read_landed_files
 from clickledger.sources.tables import stream_table
 from clickledger.streaming.runner import persisted, run_available
 from clickledger.streaming.sessions import _workspace
 
 
+#: Columns of Spark's source for binary files.
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
 def _mark_stored_rows(wh: Warehouse, table: str) -> None:
     """Give a target that no stream has written to yet the column that tells streamed rows apart."""
     current = wh.current(table)
@@ -127,18 +131,18 @@ def stream_name_gender_files(
 ) -> DataFrame:
     """Load name/gender CSV files as they land in ``landing``, appending accepted files.
 
-    Each file is read whole and judged whole, as the full refresh judges it.
+    The stream only finds new files; a micro-batch then reads them as the full refresh does,
+    large ones in parts, and accepts or rejects each file whole.
     Rejected files are listed with line number and reason in
     ``<table>_rejected_lines``. The target keeps the landed file name of every
     row, so a replayed batch never appends a file twice; the file stream's
     checkpoint remembers which files were processed.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    # Of binary files only the paths are read here, not the content.
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value")
-    )
+    files = reader.load(landing).select("path")
     rejects = f"{table}_rejected_lines"
     if not wh.exists(table):
         wh.create_table(table, "source_file STRING, line_no BIGINT, name VARCHAR(32), gender VARCHAR(8)")
@@ -146,7 +150,11 @@ def stream_name_gender_files(
         wh.create_table(rejects, "source_file STRING, line_no BIGINT, reason STRING")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        parsed = parse_lines(split_file_text(batch), "detect")
+        # As many paths as files landed since the last batch.
+        paths = [row.path for row in batch.collect()]
+        if not paths:
+            return
+        parsed = parse_lines(read_landed_files(batch.sparkSession, paths), "detect").persist()
         bad = bad_lines(parsed)
         loaded = wh.read(table).select("source_file").distinct()
         fresh = (
@@ -156,6 +164,7 @@ def stream_name_gender_files(
         )
         wh.insert(bad.join(wh.read(rejects).select("source_file").distinct(), "source_file", "left_anti"), rejects)
         wh.insert(fresh, table)
+        parsed.unpersist()
 
     run_available(files.writeStream.foreachBatch(apply), checkpoint)
     return wh.read(table)

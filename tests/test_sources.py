@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from clickledger.plans.replication import NPS_DDL, replicate_day
 from clickledger.sinks import Warehouse
 from clickledger.sinks.jdbc import append_jdbc_table
-from clickledger.sources.jdbc import embedded_derby_url, read_jdbc_table
+from clickledger.sinks.staged import export_csv
+from clickledger.sources.jdbc import embedded_derby_url, read_jdbc_ranges, read_jdbc_table, text_ranges
 from clickledger.sources.lines import accepted_rows, parse_lines, read_landed_files
 from clickledger.sources.payloads import flatten_days, read_payload_json
+from clickledger.sources.staged import read_staged_csv
 from clickledger.sources.tables import read_table
 
 
@@ -78,3 +80,25 @@ def test_copy_columns_with_reader_options(spark):
                        {"sep": "|", "nullValue": "\\N"})
     got = sorted((r.id, r.score, r.source) for r in out.collect())
     assert got == [(1, 9, "staged"), (2, None, "staged")]
+
+
+def test_any_text_survives_a_staged_export(spark, tmp_path):
+    texts = [None, "", " ", "\t", "a\nb", "a\r\nb", "\r", "\0", "\\", "\\n", "\\\\n", "\\N", '"', '""', 'a,"b\\', ",", " a ", "é ", "#x"]
+    for width in (1, 2):
+        rows = spark.createDataFrame([(t,) * width for t in texts], ", ".join(f"c{k} string" for k in range(width)))
+        folder = str(tmp_path / f"{width}")
+        export_csv(rows, folder)
+        back = read_staged_csv(spark, folder, rows.schema)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, rows.collect()))
+
+
+def test_text_ranges_share_out_every_row_once(spark):
+    names = ["", "O'Neil", "'", "김", "é", "A", "Z", *[chr(65 + k % 26) + chr(97 + k % 7) for k in range(300)]]
+    rows = spark.createDataFrame([(n,) for n in names], "NAME string")
+    url = embedded_derby_url(spark)
+    append_jdbc_table(rows, url, "NAMES", "NAME VARCHAR(32)")
+    ranges = text_ranges(rows, "NAME", 6)
+    back = read_jdbc_ranges(spark, url, "NAMES", ranges)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, rows.collect()))
+    assert back.select(F.spark_partition_id()).distinct().count() >= 6
+    assert text_ranges(rows.where("NAME IS NULL"), "NAME") == ["NAME IS NULL", "NAME IS NOT NULL"]
