@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions import epoch_local_date
 from clickledger.functions.ordering import desc_key
-from clickledger.operators import keep_latest
+from clickledger.operators import as_of_join, keep_latest
 from clickledger.plans.common import as_timestamp, tables
 from clickledger.sinks import Warehouse
 from clickledger.sources.payloads import flatten_days
@@ -260,3 +260,41 @@ SELECT t.city_id, CAST(t.date - t.start AS INTEGER) AS days_ahead, count(*) AS f
 FROM t JOIN r ON t.city_id = r.city_id AND t.date = r.date
 WHERE t.pos > 1 AND t.temp IS NOT NULL AND t.start IS NOT NULL GROUP BY 1, 2
 """
+
+
+def session_weather_of(starts: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The forecast for each session's day that was known when the session started.
+
+    ``starts`` holds sessionid and ts. Of the payloads fetched by then, the last one that covers
+    the day counts, ties to the greater payload_id; its missing temperatures stay NULL.
+    """
+    known = flatten_days(payloads).select(
+        F.col("date").alias("day"), F.col("fetched_at").alias("ts"), "payload_id", "pos", "temp", "min_temp", "max_temp"
+    )
+    asked = starts.withColumn("day", F.to_date("ts"))
+    joined = as_of_join(asked, known, ["day"], "ts", ["payload_id", "pos"])
+    return joined.select(
+        "sessionid", "ts", F.col("known.ts").alias("known_at"), "known.temp", "known.min_temp", "known.max_temp"
+    )
+
+
+def session_weather(spark: SparkSession, base_dir: str, city_id: int = 1) -> DataFrame:
+    """Every session start with the city's forecast for its day, as known at that time."""
+    starts, payloads = tables(spark, base_dir, "session_timestamp", "forecast_payloads")
+    rows = session_weather_of(starts, payloads.where(F.col("city_id") == city_id))
+    return rows.withColumns({"ts": F.col("ts").cast("timestamp"), "known_at": F.col("known_at").cast("timestamp")})
+
+
+SESSION_WEATHER_SQL = """
+WITH e AS (
+  SELECT payload_id, timezone, fetched_at, unnest(daily) AS d, generate_subscripts(daily, 1) AS pos
+  FROM forecast_payloads WHERE city_id = 1),
+f AS (
+  SELECT fetched_at AS known_at, CAST(timezone(timezone, to_timestamp(d.dt)) AS DATE) AS date, payload_id, pos, d.temp AS t
+  FROM e WHERE pos > 1),
+s AS (SELECT row_number() OVER () AS n, sessionid, ts FROM session_timestamp)
+SELECT sessionid, ts, known_at, t.day AS temp, t.min AS min_temp, t.max AS max_temp FROM (
+  SELECT s.*, f.*, row_number() OVER (PARTITION BY n ORDER BY known_at DESC NULLS LAST, payload_id DESC, pos DESC) AS best
+  FROM s LEFT JOIN f ON f.date = CAST(s.ts AS DATE) AND f.known_at <= s.ts)
+WHERE best = 1
+"""
