@@ -24,7 +24,7 @@ agpl-any             redistribut you can redistribute it and or modify it under
 mpl-2.0              mozilla     this source code form is subject to the terms of the mozilla public license v 2 0
 mpl-1.1              mozilla     the contents of this file are subject to the mozilla public license version 1 1
 epl-1.0              eclipse     the accompanying program is provided under the terms of this eclipse public license
-cddl-1.0             cddl        the contents of this file are subject to the terms of the common development and distribution license
+cddl-1.0             development the contents of this file are subject to the terms of the common development and distribution license
 unlicense            unencumber  this is free and unencumbered software released into the public domain
 wtfpl                fuck        do what the fuck you want to
 zlib                 altered     altered source versions must be plainly marked as such
@@ -199,6 +199,7 @@ mpl-1.1              mpl         mpl ?v?1 1
 epl-2.0              epl         epl ?v?2 0
 epl-1.0              epl         epl ?v?1 0
 cddl-any             cddl        cddl
+cddl-any             development common development and distribution licen[cs]e
 eupl-any             eupl        eupl
 asl-2.0              asl         asl ?v?2 0
 apache-any           apache      apache licen[cs]e

@@ -13,8 +13,10 @@ an empty table an empty one. Only the id and text columns are read.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -49,20 +51,22 @@ def rules() -> tuple[dict[bytes, list[tuple[int, str, float, re.Pattern]]], list
 def detect(words: bytes) -> tuple[list[tuple[str, int, int, float]], list[tuple[str, int]]]:
     """Accepted detections (label, start, end, confidence) and phrase places (label, start) in spaced words."""
     by_keyword, phrases = rules()
-    matches = [
-        (priority, m.start(), m.end(), label, confidence)
-        for keyword, some in by_keyword.items()
-        if keyword in words
-        for priority, label, confidence, rule in some
-        for m in rule.finditer(words)
-    ]
+    some = [rule for keyword, found in by_keyword.items() if keyword in words for rule in found]
     kept: list[tuple[str, int, int, float]] = []
-    ends: list[tuple[int, int]] = []
-    for _, start, end, label, confidence in sorted(matches):
-        # One interval inside the other: both describe one statement, and the earlier rule names it best.
-        if not any((a <= start and end <= b) or (start <= a and b <= end) for a, b in ends):
-            kept.append((label, start, end, confidence))
-            ends.append((start, end))
+    # No accepted interval lies inside another, so both their starts and their ends ascend, and
+    # only the neighbours of a detection can contain it or lie in it.
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, label, confidence, rule in sorted(some, key=itemgetter(0)):
+        new = []
+        for m in rule.finditer(words):
+            start, end = m.span()
+            before, after = bisect_right(starts, start) - 1, bisect_left(starts, start)
+            # Both describe one statement, and the earlier rule names it best.
+            if not (before >= 0 and ends[before] >= end or after < len(ends) and ends[after] <= end):
+                new.append((start, end))
+        kept += [(label, start, end, confidence) for start, end in new]
+        starts, ends = sorted(starts + [a for a, _ in new]), sorted(ends + [b for _, b in new])
     return kept, [(label, m.start()) for label, phrase in phrases for m in phrase.finditer(words)]
 
 
