@@ -38,6 +38,8 @@ TRAIN_STRINGS = 4000
 
 SPAN = "array<struct<start:long,rank:int,end:long,kind:string>>"
 _BLOCK = 256
+#: Characters of the parts that a text is cut into before pieces are taken from it.
+PART = 1024
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,30 +47,37 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _total(values: Column) -> Column:
+def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
-def _sums_before(sizes: Column) -> Column:
-    """For each place of an array the sum of all earlier places, by blocks, so that long arrays stay cheap."""
+def _most(values: Column) -> Column:
+    return F.coalesce(F.array_max(values), F.lit(0).cast("long"))
 
-    def sums(values: Column, blocks: Column) -> Column:
+
+def _before(values: Column, total: Callable[[Column], Column]) -> Column:
+    """For each place of an array the total of all earlier places, by blocks, so that long arrays stay cheap."""
+
+    def totals(values: Column, blocks: Column) -> Column:
         def before(i: Column) -> Column:
             block = F.floor(i / _BLOCK).cast("int")
-            return _total(F.slice(blocks, F.lit(1), block)) + _total(F.slice(values, block * _BLOCK + 1, i % _BLOCK))
+            parts = F.slice(blocks, F.lit(1), block), F.slice(values, block * _BLOCK + 1, i % _BLOCK)
+            return total(F.array(*map(total, parts)))
 
         return F.transform(values, lambda _, i: before(i))
 
     def blocks_of(values: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.floor(F.size(values) / _BLOCK).cast("int"))
-        return F.transform(numbers, lambda b: _total(F.slice(values, b * _BLOCK + 1, F.lit(_BLOCK))))
+        return F.transform(numbers, lambda b: total(F.slice(values, b * _BLOCK + 1, F.lit(_BLOCK))))
 
-    return _let(sizes, lambda values: _let(blocks_of(values), lambda blocks: sums(values, blocks)))
+    return _let(values, lambda values: _let(blocks_of(values), lambda blocks: totals(values, blocks)))
 
 
-def _spans(text: Column, kind: str, rank: int, pattern: str, least: int) -> Column:
+def _spans(text: Column, kind: str, rank: int, pattern: str, least: int, wanted: Callable[[Column], Column] | None = None) -> Column:
     """Leftmost, non-overlapping matches of a pattern as spans of code points, end exclusive.
 
+    `wanted` can decide by a match's text which ones stay.
+
     Splitting by the pattern gives the text between the matches; the lengths of both parts,
     summed up, give every match's position.
     """
@@ -76,12 +85,14 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, least: int) -> Colu
     measured = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(2 if least else 1))
     gaps = F.transform(F.split(text, pattern, -1), lambda x: F.char_length(x).cast("long"))
     parts = F.transform(F.arrays_zip(found.alias("a"), measured.alias("b")), lambda x: F.struct(
-        F.char_length(x["a"]).cast("long").alias("size"), F.char_length(x["b"]).alias("measured")))
+        F.char_length(x["a"]).cast("long").alias("size"),
+        F.when(F.lit(True) if wanted is None else wanted(x["a"]), F.char_length(x["b"])).otherwise(-1).alias("measured"),
+    ))
 
     def placed(matches: Column, before: Column) -> Column:
         steps = F.zip_with(before, matches, lambda gap, m: gap + m["size"])
         return F.zip_with(
-            F.zip_with(_sums_before(steps), before, lambda x, gap: x + gap),
+            F.zip_with(_before(steps, _sum), before, lambda x, gap: x + gap),
             matches,
             lambda start, m: F.struct(
                 start.alias("start"), F.lit(rank).alias("rank"), (start + m["size"]).alias("end"),
@@ -154,30 +165,39 @@ def _ratio(string: Column, ratios: Column) -> Column:
     return total / last
 
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """The text with spaces in place of all spans, which are ordered by start; every other character keeps its place."""
+def _replaced(text: Column, spans: Column, new: Callable[[Column, Column], Column]) -> Column:
+    """The text with every span, ordered by start, replaced by `new` of the span and the end of all earlier ones.
+
+    Finding a place in a text means to read it up to there. So the text is cut into short parts
+    first, and what lies between two spans is taken from those parts that it touches.
+    """
+    def between(parts: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / PART).cast("int")
+        near = F.array_join(F.slice(parts, first + 1, F.floor(end / PART).cast("int") - first + 1), "")
+        return F.when(end > start, F.substring(near, (start % PART + 1).cast("int"), (end - start).cast("int"))).otherwise("")
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        at = F.greatest(done["at"], span["end"])
-        blank = F.repeat(F.lit(" "), (at - F.greatest(done["at"], span["start"])).cast("int"))
-        return F.struct(at.alias("at"), F.concat(done["out"], between, blank).alias("out"))
+    def joined(parts: Column, spans: Column, done: Column) -> Column:
+        pieces = F.zip_with(spans, done, lambda span, at: F.concat(between(parts, at, span["start"]), new(span, at)))
+        rest = between(parts, _most(spans["end"]), F.char_length(text).cast("long"))
+        return F.concat(F.array_join(pieces, ""), rest)
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    rest = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
+    parts = F.regexp_extract_all(text, F.lit("(?s).{1,%d}" % PART), F.lit(0))
+    cut = _let(parts, lambda p: _let(_before(spans["end"], _most), lambda done: joined(p, spans, done)))
+    return F.when(F.size(spans) == 0, text).otherwise(cut)
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of all spans; every other character keeps its place."""
+    return _replaced(text, spans, lambda span, done: F.repeat(
+        F.lit(" "), F.greatest(span["end"] - F.greatest(done, span["start"]), F.lit(0)).cast("int")
+    ))
 
 
 def _random_spans(text: Column, ratios: list[float]) -> Column:
     """Runs that the models call random."""
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-    runs = _spans(text, "random", len(PATTERNS), CANDIDATE, 0)
-    return F.filter(
-        runs,
-        lambda s: _let(
-            F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")),
-            lambda x: ~x.rlike("^[0-9a-f]+$") & (_ratio(x, table) >= LEAST_RATIO),
-        ),
+    return _spans(
+        text, "random", len(PATTERNS), CANDIDATE, 0, lambda x: ~x.rlike("^[0-9a-f]+$") & (_ratio(x, table) >= LEAST_RATIO)
     )
 
 
@@ -197,16 +217,9 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, ratios: list[float], mark: str = "[secret]") -> DataFrame:
     """The same rows and columns, with `mark` in place of every secret in `text`."""
-    text = F.col("row.text")
-
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        added = F.when(span["start"] >= done["at"], F.concat(between, F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], added).alias("out"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    rest = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text)))
-    clean = F.when(F.size("spans") == 0, text).otherwise(F.aggregate("spans", start, step, rest))
+    clean = _replaced(
+        F.col("row.text"), F.col("spans"), lambda span, done: F.when(span["start"] >= done, F.lit(mark)).otherwise("")
+    )
     found = find_secrets(docs, ratios)
     return found.select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
