@@ -98,7 +98,9 @@ def branches(words: DataFrame, depth: int) -> DataFrame:
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = entries.join(sizes, "branch").withColumn("block", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int"))
     columns = ["branch", "block", "word", "n", "spent"]
-    return placed.withColumn("spent", F.lit(None).cast("int")).select(columns).union(asked.select(columns))
+    both = placed.withColumn("spent", F.lit(None).cast("int")).select(columns).union(asked.select(columns))
+    # Else a branch's blocks would stay together in the task that the join with its size put them in.
+    return both.repartition("branch", "block")
 
 
 class Words:
