@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickledger.plans import nps as n
+from clickledger.sinks import Warehouse
 from clickledger.sources.tables import read_table
 from clickledger.streaming import loads as sl
 from clickledger.streaming import sessions as ss
+from clickledger.streaming import silence
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -21,6 +24,7 @@ CASES = [
     (ss.stream_first_last_touch, ss.STREAM_FIRST_LAST_TOUCH_SQL),
     (ss.stream_purchase_times, ss.STREAM_PURCHASE_TIMES_SQL),
     (sl.stream_daily_nps, n.DAILY_NPS_SQL),
+    (silence.silent_channel_alarm, silence.SILENT_CHANNEL_ALARM_SQL),
 ]
 
 
@@ -137,3 +141,21 @@ def test_restart_with_new_files_matches_batch(spark, sf_dir, query, table, sql):
     for name in filter(lambda x: os.path.exists(f"{base}/{x}.parquet"), (table, "user_session_channel", "session_timestamp")):
         con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet/*.parquet')")
     assert_same_rows(got, con, sql)
+
+
+def test_a_lasting_silence_is_reported_and_later_corrected(spark, tmp_path):
+    base, at = str(tmp_path), lambda day, hour=0: dt.datetime(2024, 1, day, hour)
+    channels = [("s1", "a"), ("s2", "b"), ("s3", "a"), ("s4", None)]
+    spark.createDataFrame(channels, "sessionid string, channel string").withColumn("userid", F.lit(1).cast("long")).write.parquet(
+        f"{base}/user_session_channel.parquet")
+    wh = Warehouse.fresh(spark, "silence")
+
+    def arrive(*rows):
+        spark.createDataFrame(list(rows), "sessionid string, ts timestamp_ntz").coalesce(1).write.mode("append").parquet(
+            f"{base}/session_timestamp.parquet")
+        return {tuple(r) for r in silence.silent_channel_alarm(spark, base, wh).collect()}
+
+    assert arrive(("s1", at(1)), ("s2", at(3)), ("s4", at(2))) == {("a", at(1), None)}
+    # A gap of exactly the threshold is none; a late start splits a reported one.
+    assert arrive(("s3", at(5)), ("s1", at(2)), ("s1", at(1)), ("s2", None)) == {("a", at(2), at(5)), ("b", at(3), None), (None, at(2), None)}
+    assert arrive(("s3", at(3)), ("s3", at(4)), ("s4", at(4, 12)), ("s2", at(4))) == {(None, at(2), at(4, 12))}
