@@ -205,7 +205,8 @@ class Warehouse:
             described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION ({spec})")
             now = described.where("col_name = 'Location'").first()["data_type"]
             if VERSION in now:
-                path = VERSION + unquote(now).split(VERSION, 1)[1]
+                # Only the version is read from the old path: each renaming escapes the rest of it once more.
+                path = VERSION + now.split(VERSION, 1)[1].split("/", 1)[0] + "/" + path
             self.spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{location}/{path}'")
 
     def recover(self, table: str) -> None:

@@ -29,7 +29,8 @@ def test_only_partitions_with_rows_are_replaced(spark, target):
     for _ in range(3):
         replace_partitions_of(target, changed.where("id < 2000"), "t")
         changed = target.read("t").where("part = '1' OR part IS NULL")
-    want = sorted((i + 1000, p) if p in ("1", "") else (i, p) for i, p in before)
+    replace_partitions_of(target, spark.createDataFrame([(7000, "it's new")], "id long, part string"), "t")
+    want = sorted([*((i + 1000, p) if p in ("1", "") else (i, p) for i, p in before), (7000, "it's new")])
     assert ids(target) == want
     target.rename("t", "t__backup_1")
     target.current("t")
