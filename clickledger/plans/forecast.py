@@ -102,7 +102,8 @@ def latest_forecasts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return keep_latest(candidates, ["city_id", "date"], forecast_order(F.col("__src"))).drop("__src")
 
 
-def merge_forecasts(incoming: DataFrame, wh: Warehouse, table: str = "weather_forecast") -> DataFrame:
+def merge_forecasts(incoming: DataFrame, wh: Warehouse, table: str = "weather_forecast",
+                    allow_empty: bool = True) -> DataFrame:
     """Merge stamped forecast rows into ``table``, keeping the latest per key.
 
     1. copy the current target into a uniquely named staging table,
@@ -118,7 +119,7 @@ def merge_forecasts(incoming: DataFrame, wh: Warehouse, table: str = "weather_fo
     try:
         wh.insert(incoming.select(*FORECAST_COLUMNS, F.lit(1).alias("__src")), copy)
         merged = keep_latest(wh.read(copy), ["city_id", "date"], forecast_order(F.col("__src"))).drop("__src")
-        return wh.publish(merged, table, allow_empty=True, ddl_columns=FORECAST_DDL)
+        return wh.publish(merged, table, allow_empty=allow_empty, ddl_columns=FORECAST_DDL)
     finally:
         wh.drop(copy)
 

@@ -169,21 +169,33 @@ class Warehouse:
 
     def swap(self, staging: str, table: str) -> None:
         """Replace ``table`` with ``staging``; restore the old table on failure."""
-        self.recover(table)
-        backup = None
-        if self.exists(table):
-            # The time leads, so that names sort by age.
-            backup = f"{table}__backup_{time.time_ns():020d}_{uuid.uuid4().hex[:6]}"
-            self.rename(table, backup)
+        self.swap_all({table: staging})
+
+    def swap_all(self, staged: dict[str, str]) -> None:
+        """Replace each table with its staging table, in that order; if one fails, restore all old tables."""
+        backups: dict[str, str | None] = {}
         try:
-            self.rename(staging, table)
+            for table, staging in staged.items():
+                self.recover(table)
+                backup = None
+                if self.exists(table):
+                    # The time leads, so that names sort by age.
+                    backup = f"{table}__backup_{time.time_ns():020d}_{uuid.uuid4().hex[:6]}"
+                    self.rename(table, backup)
+                backups[table] = backup
+                self.rename(staging, table)
+                self._resync_partitions(table)
         except Exception:
-            if backup is not None and not self.exists(table):
-                self.rename(backup, table)
+            for table, backup in backups.items():
+                if self.exists(table):
+                    self.rename(table, staged[table])
+                if backup is not None:
+                    self.rename(backup, table)
+                    self._resync_partitions(table)
             raise
-        self._resync_partitions(table)
-        if backup is not None:
-            self.drop(backup)
+        for backup in backups.values():
+            if backup is not None:
+                self.drop(backup)
 
     def _resync_partitions(self, table: str) -> None:
         """Point every partition of a renamed partitioned table at its new folder.
