@@ -29,6 +29,8 @@ LEAST_CHUNK = 8
 MOST_CHUNK = 512
 #: Least length of a passage in bytes.
 LEAST_PASSAGE = 100
+#: The most used digests, whose first documents are broadcast instead of gathering all uses in one task.
+HOT_DIGESTS = 10_000
 
 _GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, dtype=np.uint16)
 
@@ -82,14 +84,32 @@ def chunk_pairs(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(cut, "doc_id long, start int, size int, digest long")
 
 
+def repeated_pairs(pairs: DataFrame, hot_digests: int = HOT_DIGESTS) -> DataFrame:
+    """The pairs whose digest also occurs in a document with a smaller id; `first` is the smallest such id.
+
+    Uses of a digest meet in one task only if it isn't among the most used ones. Those get their first
+    document by broadcast, and their rows are dealt evenly.
+    """
+    # Both branches below read the count and no null digests, so that they can share one shuffle.
+    uses = pairs.where("digest IS NOT NULL").groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("uses")
+    )
+    firsts = uses.where("uses > 1 AND first < last")
+    hot = firsts.orderBy(F.desc("uses")).limit(hot_digests).select("digest", F.col("first").alias("hot_first"))
+    marked = pairs.join(F.broadcast(hot), "digest", "left").where("hot_first IS NULL OR doc_id > hot_first")
+    # The key of a hot row only deals it to a task; what it may match there is not looked at.
+    key = F.when(F.col("hot_first").isNull(), F.col("digest")).otherwise(F.xxhash64("doc_id", "start"))
+    dealt = marked.select("doc_id", "start", "size", "hot_first", key.alias("digest"))
+    joined = dealt.join(firsts.select("digest", "first"), "digest", "left")
+    return joined.select("doc_id", "start", "size", F.coalesce("hot_first", "first").alias("first")).where("doc_id > first")
+
+
 def find_passages(docs: DataFrame, least: int = LEAST_PASSAGE) -> DataFrame:
     """Repeated passages: doc_id, start and end (bytes of the UTF-8 text, end exclusive) and first_doc_id.
 
     `first_doc_id` is the least id among the documents that the passage's parts occur in first.
     """
-    pairs = chunk_pairs(docs)
-    firsts = pairs.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = pairs.join(firsts.where("first < last").select("digest", "first"), "digest").where("doc_id > first")
+    repeated = repeated_pairs(chunk_pairs(docs))
     in_order = Window.partitionBy("doc_id").orderBy("start", "size")
     reached = F.max(F.col("start") + F.col("size")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = repeated.select("doc_id", "start", "size", "first", (F.col("start") > reached).cast("int").alias("gap"))
