@@ -72,23 +72,41 @@ def _key_text(df: DataFrame, cols: Sequence[str]):
     return F.when(~all_null, joined)
 
 
-def key_uniqueness_of(df: DataFrame, name: str, cols: Sequence[str]) -> DataFrame:
-    """The most repeated key value; ties to the smallest text, NULL last."""
-    counts = df.groupBy(_key_text(df, cols).alias("top_key")).agg(F.count(F.lit(1)).alias("occurrences"))
-    top = counts.orderBy(F.col("occurrences").desc(), F.col("top_key").asc_nulls_last()).limit(1)
-    return top.select(
-        F.lit(name).alias("table_name"),
-        F.lit(",".join(cols)).alias("key_columns"),
-        "top_key",
-        "occurrences",
-        (F.col("occurrences") > 1).alias("violated"),
+def top_keys(checks: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:
+    """The most repeated key value of every (table, its name, key columns); ties to the smallest text, NULL last.
+
+    The keys of all tables are counted in one shuffle, whose partitions they share. With a shuffle per table,
+    short keys that compress well would end up in few partitions, and one task would count several tables.
+    The best key is a minimum, so each task passes on one row.
+    """
+    keys = _union([
+        df.select(F.lit(i).alias("check"), _key_text(df, cols).alias("top_key")) for i, (df, _, cols) in enumerate(checks)
+    ])
+    counts = keys.groupBy("check", "top_key").agg(F.count(F.lit(1)).alias("occurrences"))
+    rank = F.struct((-F.col("occurrences")).alias("fewer"), F.col("top_key").isNull().alias("missing"), "top_key")
+    best = counts.agg(*[F.min(F.when(F.col("check") == i, rank)).alias(f"best_{i}") for i in range(len(checks))])
+    found = [
+        F.struct(F.lit(name).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"), F.col(f"best_{i}").alias("best"))
+        for i, (_, name, cols) in enumerate(checks)
+    ]
+    # A table without rows has no key.
+    return best.select(F.inline(F.array(*found))).where(F.col("best").isNotNull()).select(
+        "table_name",
+        "key_columns",
+        F.col("best.top_key").alias("top_key"),
+        (-F.col("best.fewer")).alias("occurrences"),
+        (F.col("best.fewer") < -1).alias("violated"),
     )
 
 
+def key_uniqueness_of(df: DataFrame, name: str, cols: Sequence[str]) -> DataFrame:
+    """The most repeated key value of one table; ties to the smallest text, NULL last."""
+    return top_keys([(df, name, cols)])
+
+
 def dq_key_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Most repeated value of each expected key; above one occurrence is a violation."""
-    frames = [key_uniqueness_of(tables(spark, base_dir, t)[0], t, cols) for t, cols in EXPECTED_KEYS]
-    return _union(frames)
+    return top_keys([(tables(spark, base_dir, t)[0], t, cols) for t, cols in EXPECTED_KEYS])
 
 
 def _key_sql(t: str, cols: list[str]) -> str:

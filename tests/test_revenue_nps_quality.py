@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from clickledger.plans import forecast as f
@@ -9,6 +11,7 @@ from clickledger.plans import identity as i
 from clickledger.plans import nps as n
 from clickledger.plans import quality as q
 from clickledger.plans import revenue as r
+from clickledger.sources.tables import SCHEMAS
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -62,3 +65,27 @@ def test_a_copy_of_the_current_versions_has_no_differences(spark, sf_dir):
 def test_link_checks_read_each_table_once(spark, sf_dir):
     plan = q.session_orphans(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 3 and plan.count("hashpartitioning") == 1
+
+
+def test_keys_of_all_tables_are_counted_in_one_shuffle(spark, tmp_path):
+    day = dt.date(2024, 7, 1)
+    rows = {
+        "user_session_channel": [(1, "b", None), (1, "b", None), (2, "a", None), (3, "a", None), (4, None, None), (5, None, None)],
+        "session_timestamp": [(None, None), (None, None), ("a", None)],
+        "nps": [(10, None, 1), (9, None, 1)],
+        "nps_loaded": [],
+        "forecast_payloads": [(7, None, None, None, None, None)] * 3,
+        "weather_forecast": [(None, day, None, None, None, None)] * 2 + [(None, None, None, None, None, None)],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = q.dq_key_uniqueness(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [
+        ("forecast_payloads", "payload_id", "7", 3, True),
+        ("nps", "id", "10", 1, False),
+        ("session_timestamp", "sessionid", None, 2, True),
+        ("user_session_channel", "sessionid", "a", 2, True),
+        ("weather_forecast", "city_id,date", "NULL|2024-07-01", 2, True),
+    ]
+    plan = q.dq_key_uniqueness(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 6 and plan.count("hashpartitioning") == 1
